@@ -44,7 +44,8 @@ def report_batch_ingester(store: LayerStore, pages: DataFrame, profile: ReportPr
         tag = f"{name}:{batch_id}"
         if store.has_tag(tag):
             return
-        ex = extract_reports(files, pages, profile, inbox, permissive=True, require_files=False)
+        batch_pages = pages.join(files.select("file_id"), "file_id", "left_semi")
+        ex = extract_reports(files, batch_pages, profile, inbox, permissive=True, require_files=False)
         staging = f"{name}_extraction"
         store.replace(staging, ex.per_file.select("source", "file_id", "as_of", "page_no", "layout", "bad_width", "rows"))
         done = Extraction(ex.dated, store.spark.read.parquet(store.last_commit(staging).path))
