@@ -54,15 +54,16 @@ class Commit:
 class LayerStore:
     """Versioned tables under one root folder shared by the cluster."""
 
-    def __init__(self, spark: SparkSession, root: str):
+    def __init__(self, spark: SparkSession, root: str, empty: bool = False):
+        """Open the store at ``root``; ``empty`` skips reading the log of a root known to be new."""
         self.spark = spark
         self.root = root.rstrip("/")
-        self._commits = self._load_log()
+        self._commits = [] if empty else self._load_log()
 
     @classmethod
     def fresh(cls, spark: SparkSession, name: str = "layers") -> "LayerStore":
         """A new, empty store in the session's shared checkpoint folder."""
-        return cls(spark, f"{shared_dir(spark)}/{name}-{uuid.uuid4().hex[:12]}")
+        return cls(spark, f"{shared_dir(spark)}/{name}-{uuid.uuid4().hex[:12]}", empty=True)
 
     @property
     def log_path(self) -> str:
