@@ -37,11 +37,30 @@ def stored_keys(stored: DataFrame) -> DataFrame:
     return stored.select(*[F.col(k).alias(f"_stored_{k}") for k in RAW_KEY]).dropDuplicates()
 
 
+def _key_match(prefix: str) -> list:
+    return [F.col(k).eqNullSafe(F.col(f"{prefix}{k}")) for k in RAW_KEY]
+
+
+def stored_rows_for(batch: DataFrame, stored: DataFrame, columns: list[str]) -> DataFrame:
+    """``columns`` of the stored rows whose key occurs in the batch.
+
+    The stored layer is probed with the batch's distinct keys (a semi join): when the
+    batch is small the planner broadcasts its keys, so the stored layer is only
+    scanned, never shuffled.
+    """
+    batch_keys = batch.select(*[F.col(k).alias(f"_batch_{k}") for k in RAW_KEY]).dropDuplicates()
+    probe = [F.col(k).eqNullSafe(F.col(f"_batch_{k}")) for k in RAW_KEY]
+    return stored.select(*columns).join(batch_keys, probe, "left_semi")
+
+
+def matching_stored_keys(batch: DataFrame, stored: DataFrame) -> DataFrame:
+    """Distinct stored keys that also occur in the batch (deduplicated after the probe)."""
+    return stored_keys(stored_rows_for(batch, stored, list(RAW_KEY)))
+
+
 def unseen_rows(batch: DataFrame, stored: DataFrame) -> DataFrame:
     """Batch rows whose key no stored row has (null-safe anti join); repeats stay."""
-    keys = stored_keys(stored)
-    cond = [F.col(k).eqNullSafe(F.col(f"_stored_{k}")) for k in RAW_KEY]
-    return batch.join(keys, cond, "left_anti")
+    return batch.join(matching_stored_keys(batch, stored), _key_match("_stored_"), "left_anti")
 
 
 def stamp(rows: DataFrame, ingested_at: dt.datetime) -> DataFrame:
@@ -88,8 +107,9 @@ def corrected_figures_ignored(landed: DataFrame, stored: DataFrame) -> DataFrame
     """Landed rows blocked by a stored key although no stored row of that key has their figures."""
     figure_cols = list(RAW_COLUMNS[1:5])
     key_and_figures = list(RAW_KEY) + figure_cols
-    stored_full = stored.select(*[F.col(c).alias(f"_s_{c}") for c in key_and_figures]).dropDuplicates()
-    blocked = landed.join(stored_keys(stored), [F.col(k).eqNullSafe(F.col(f"_stored_{k}")) for k in RAW_KEY], "left_semi")
+    candidates = stored_rows_for(landed, stored, key_and_figures)
+    stored_full = candidates.select(*[F.col(c).alias(f"_s_{c}") for c in key_and_figures]).dropDuplicates()
+    blocked = landed.join(stored_keys(candidates), _key_match("_stored_"), "left_semi")
     return blocked.join(
         stored_full, [F.col(c).eqNullSafe(F.col(f"_s_{c}")) for c in key_and_figures], "left_anti"
     ).select(*RAW_COLUMNS)
