@@ -15,6 +15,8 @@ Steps, all on the table of one page held in one row:
 
 from __future__ import annotations
 
+from functools import lru_cache
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -155,6 +157,22 @@ def section_rows(cells: Column, as_of: Column, source: Column, profile: ReportPr
     return bind(F.struct(state.alias("state"), as_of.alias("as_of"), source.alias("source")), build)
 
 
+@lru_cache(maxsize=32)
+def _grid_columns(profile: ReportProfile, table_col: str) -> tuple[Column, Column, Column, Column, Column]:
+    """The step expressions over fixed column names, built once per profile.
+
+    Building these nested lambda expressions costs seconds of driver time, so they
+    are reused by every plan that extracts with the same profile.
+    """
+    return (
+        cell_lines(cell_parts(F.col(table_col))),
+        merge_continuations(F.col("lines")),
+        fill_placeholders(F.col("merged")),
+        section_rows(F.col("cells"), F.col("as_of"), F.col("source"), profile),
+        F.coalesce(F.exists("grid_rows", lambda r: r["width"] != F.lit(profile.grid_width)), F.lit(False)),
+    )
+
+
 def grid_stages(df: DataFrame, table_col: str, profile: ReportProfile, active: Column | None = None) -> DataFrame:
     """Adds the array columns of every grid step to pages holding ``table_col``.
 
@@ -162,17 +180,12 @@ def grid_stages(df: DataFrame, table_col: str, profile: ReportProfile, active: C
     (step 4, with each row's width) and ``bad_width`` (a data row not ``grid_width`` wide).
     Rows where ``active`` is false get NULL arrays and cost nothing.
     """
-    guard = (lambda c: F.when(active, c)) if active is not None else (lambda c: c)
-    out = df.select("*", guard(cell_lines(cell_parts(F.col(table_col)))).alias("lines"))
-    out = out.select("*", merge_continuations(F.col("lines")).alias("merged"))
-    out = out.select("*", fill_placeholders(F.col("merged")).alias("cells"))
-    out = out.select("*", section_rows(F.col("cells"), F.col("as_of"), F.col("source"), profile).alias("grid_rows"))
-    return out.select(
-        "*",
-        F.coalesce(F.exists("grid_rows", lambda r: r["width"] != F.lit(profile.grid_width)), F.lit(False)).alias(
-            "bad_width"
-        ),
-    )
+    lines, merged, cells, rows, bad_width = _grid_columns(profile, table_col)
+    out = df.select("*", (F.when(active, lines) if active is not None else lines).alias("lines"))
+    out = out.select("*", merged.alias("merged"))
+    out = out.select("*", cells.alias("cells"))
+    out = out.select("*", rows.alias("grid_rows"))
+    return out.select("*", bad_width.alias("bad_width"))
 
 
 def positioned(df: DataFrame, array_col: str, keys: list[str], pos_name: str, value_name: str) -> DataFrame:

@@ -10,6 +10,8 @@ fiscal-year token applies to every row. Wrapped titles are not rejoined.
 
 from __future__ import annotations
 
+from functools import lru_cache
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -68,15 +70,22 @@ def text_rows(parsed: Column, page_fy: Column, as_of: Column, source: Column, pr
     return bind(F.struct(state.alias("state"), fy.alias("fy"), as_of.alias("as_of"), source.alias("source")), build)
 
 
+@lru_cache(maxsize=32)
+def _text_columns(profile: ReportProfile, text_col: str) -> tuple[Column, Column, Column]:
+    """The step expressions over fixed column names, built once per profile."""
+    return (
+        text_lines(F.col(text_col)),
+        F.transform("text_lines", lambda line: parse_line(line, profile)),
+        text_rows(F.col("parsed_lines"), fiscal_year_token(F.col(text_col)), F.col("as_of"), F.col("source"), profile),
+    )
+
+
 def text_stages(df: DataFrame, text_col: str, profile: ReportProfile, active: Column | None = None) -> DataFrame:
     """Adds ``text_lines``, ``parsed_lines`` and ``text_rows`` to pages holding repaired ``text_col``.
 
     ``text_rows`` is ``array<struct<nine strings>>``. Rows where ``active`` is false get NULL.
     """
-    guard = (lambda c: F.when(active, c)) if active is not None else (lambda c: c)
-    out = df.select("*", guard(text_lines(F.col(text_col))).alias("text_lines"))
-    out = out.select("*", F.transform("text_lines", lambda line: parse_line(line, profile)).alias("parsed_lines"))
-    rows = text_rows(
-        F.col("parsed_lines"), fiscal_year_token(F.col(text_col)), F.col("as_of"), F.col("source"), profile
-    )
+    lines, parsed, rows = _text_columns(profile, text_col)
+    out = df.select("*", (F.when(active, lines) if active is not None else lines).alias("text_lines"))
+    out = out.select("*", parsed.alias("parsed_lines"))
     return out.select("*", rows.alias("text_rows"))
