@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from tallyforge.functions.dates import key_date_text, parse_iso_date
 from tallyforge.functions.figures import figure_units
 from tallyforge.functions.titles import normalize_fiscal_year, normalize_title
-from tallyforge.schemas import BRONZE, SILVER_COLUMNS
+from tallyforge.schemas import BRONZE
 
 SILVER_TABLE = "silver"
 
@@ -79,5 +79,3 @@ def title_spelling_variants(bronze: DataFrame) -> DataFrame:
     variants = per_raw.groupBy("game_title").agg(F.count(F.lit(1)).alias("variants")).where(F.col("variants") >= 2)
     return per_raw.join(variants, "game_title").select("game_title", "raw_title", "rows", "variants")
 
-
-SILVER_ORDER = list(SILVER_COLUMNS)
