@@ -403,6 +403,10 @@ def ltd_forecast(spark: SparkSession, folder: str) -> DataFrame:
     return analytics.ltd_forecast(title_sales_history(spark, folder))
 
 
+def ltd_forecast_backtest(spark: SparkSession, folder: str) -> DataFrame:
+    return analytics.ltd_forecast_backtest(title_sales_history(spark, folder))
+
+
 def title_alias_components(spark: SparkSession, folder: str) -> DataFrame:
     return aliases.title_alias_components(_silver(spark, folder))
 

@@ -223,6 +223,25 @@ def duplicate_sale_keys(fct: DataFrame) -> DataFrame:
     )
 
 
+def _trend(history: DataFrame) -> DataFrame:
+    """Per title and platform: snapshot count, least-squares slope (units per day) and last snapshot."""
+    days = F.datediff(F.col("snapshot_date"), F.lit("1970-01-01")).cast("double")
+    return history.groupBy("game_title", "platform_name").agg(
+        F.count(F.lit(1)).alias("snapshots"),
+        F.regr_slope(F.col("ltd_units").cast("double"), days).alias("slope"),
+        F.max(F.struct("snapshot_date", "ltd_units")).alias("last"),
+    )
+
+
+def _projected(target_date: F.Column, min_points: int) -> F.Column:
+    """Last value plus the non-negative trend over the gap to ``target_date``."""
+    gap = F.datediff(target_date, F.col("last.snapshot_date")).cast("double")
+    trend = F.when(
+        (F.col("snapshots") >= min_points) & F.col("slope").isNotNull(), F.greatest(F.col("slope"), F.lit(0.0)) * gap
+    ).otherwise(F.lit(0.0))
+    return F.round(F.col("last.ltd_units") + trend).cast("bigint")
+
+
 def ltd_forecast(history: DataFrame, min_points: int = 2) -> DataFrame:
     """Forecast life-to-date units at the next quarterly snapshot (three months after the last).
 
@@ -231,23 +250,41 @@ def ltd_forecast(history: DataFrame, min_points: int = 2) -> DataFrame:
     last value (life-to-date units do not fall). With fewer than ``min_points``
     snapshots the last value carries forward.
     """
-    days = F.datediff(F.col("snapshot_date"), F.lit("1970-01-01")).cast("double")
-    fit = history.groupBy("game_title", "platform_name").agg(
-        F.count(F.lit(1)).alias("snapshots"),
-        F.regr_slope(F.col("ltd_units").cast("double"), days).alias("slope"),
-        F.max(F.struct("snapshot_date", "ltd_units")).alias("last"),
-    )
+    fit = _trend(history)
     next_date = F.add_months(F.col("last.snapshot_date"), 3)
-    gap = F.datediff(next_date, F.col("last.snapshot_date")).cast("double")
-    trend = F.when(
-        (F.col("snapshots") >= min_points) & F.col("slope").isNotNull(), F.greatest(F.col("slope"), F.lit(0.0)) * gap
-    ).otherwise(F.lit(0.0))
     return fit.select(
         "game_title",
         "platform_name",
         F.col("last.snapshot_date").alias("last_date"),
         F.col("last.ltd_units").alias("last_ltd_units"),
         next_date.alias("forecast_date"),
-        F.round(F.col("last.ltd_units") + trend).cast("bigint").alias("forecast_ltd_units"),
+        _projected(next_date, min_points).alias("forecast_ltd_units"),
         F.col("snapshots").cast("bigint").alias("snapshots"),
     )
+
+
+def ltd_forecast_backtest(history: DataFrame, min_points: int = 2) -> DataFrame:
+    """Held-out check of the forecast: predict each series' latest snapshot from the earlier ones.
+
+    Series with at least ``min_points + 1`` snapshots take part. Next to the forecast
+    stands the naive forecast (the last earlier value), so the trend can be judged
+    against carrying the value forward.
+    """
+    w = Window.partitionBy("game_title", "platform_name").orderBy(F.col("snapshot_date").desc())
+    ranked = history.withColumn("_recent", F.row_number().over(w))
+    held_out = ranked.where(F.col("_recent") == 1).select(
+        "game_title", "platform_name", F.col("snapshot_date").alias("held_out_date"), F.col("ltd_units").alias("actual")
+    )
+    fit = _trend(ranked.where(F.col("_recent") > 1)).where(F.col("snapshots") >= min_points)
+    joined = fit.join(held_out, ["game_title", "platform_name"])
+    forecast = _projected(F.col("held_out_date"), min_points)
+    return joined.select(
+        "game_title",
+        "platform_name",
+        "held_out_date",
+        "actual",
+        forecast.alias("forecast"),
+        F.col("last.ltd_units").alias("naive"),
+        F.abs(forecast - F.col("actual")).alias("abs_error"),
+        F.abs(F.col("last.ltd_units") - F.col("actual")).alias("naive_abs_error"),
+    )
