@@ -39,8 +39,11 @@ def random_grid(rng: random.Random) -> list:
 def random_text(rng: random.Random) -> str:
     lines = ["top titles"]
     for _ in range(rng.randint(0, 12)):
-        n = rng.randint(1, 7)
-        lines.append(" ".join(rng.choice(WORDS) for _ in range(n)))
+        if rng.random() < 0.5:
+            figures = " ".join(rng.choice(["1", "-", "2,300", "7", "x"]) for _ in range(rng.choice([3, 4, 4, 4])))
+            lines.append(f"{rng.choice(WORDS)} {rng.choice(WORDS)} {figures}".strip())
+        else:
+            lines.append(" ".join(rng.choice(WORDS) for _ in range(rng.randint(1, 7))))
     return rng.choice(["\n", "\r\n", " "]).join(lines)
 
 
