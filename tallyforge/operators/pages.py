@@ -63,36 +63,39 @@ def chosen_pages(dated_files: DataFrame, pages: DataFrame, profile: ReportProfil
     Columns: ``source, file_id, as_of, page_no, text, first_table, first_table_rows, layout``.
     Files without a valid date or without a qualifying page have no row.
 
-    Two passes keep wide rows out of any sort: a narrow aggregation finds each file's
-    lowest qualifying page number (hash aggregation with map-side partial results, so
-    a file with many pages is no hot spot), then a join on ``(file_id, page_no)``
-    fetches just those pages. Text is repaired once per page in the first pass and
-    again only for the chosen pages. The qualification is an aggregate argument
-    rather than a filter, so the optimizer cannot copy the repair expression into
-    several pushed-down predicates.
+    One pass over the pages: each page is repaired once, and only a qualifying page
+    carries its text and first table into ``min_by``; other pages contribute NULLs.
+    Partial aggregation keeps at most one candidate per file and map task, so neither
+    a file with very many pages nor the page text itself is shuffled in bulk. The
+    qualification is an aggregate argument rather than a filter, so the optimizer
+    cannot copy the repair expression into several pushed-down predicates.
     """
     repaired = pages.select(
         "file_id",
         "page_no",
         repair_glyphs(F.col("text")).alias("text"),
+        F.get(F.col("tables"), 0).alias("first_table"),
         F.coalesce(F.size("tables"), F.lit(0)).alias("table_count"),
     )
     qualifies = profile.heading_id(F.col("text")).isNotNull() & (F.col("table_count") > 0)
+    candidates = repaired.select(
+        "file_id",
+        F.when(qualifies, F.col("page_no")).alias("_order"),
+        F.when(qualifies, F.struct("page_no", "text", "first_table")).alias("_page"),
+    )
     first = (
-        repaired.groupBy("file_id")
-        .agg(F.min(F.when(qualifies, F.col("page_no"))).alias("page_no"))
-        .where(F.col("page_no").isNotNull())
+        candidates.groupBy("file_id")
+        .agg(F.min_by("_page", "_order").alias("p"))
+        .where(F.col("p").isNotNull())
     )
     files = dated_files.where(F.col("as_of").isNotNull()).select("file_id", "source", "as_of")
-    keys = files.join(first, "file_id")
-    chosen = pages.join(keys, ["file_id", "page_no"])
-    first_table = F.get(F.col("tables"), 0)
-    return chosen.select(
+    first_table = F.col("p.first_table")
+    return files.join(first, "file_id").select(
         "source",
         "file_id",
         "as_of",
-        "page_no",
-        repair_glyphs(F.col("text")).alias("text"),
+        F.col("p.page_no").alias("page_no"),
+        F.col("p.text").alias("text"),
         first_table.alias("first_table"),
         F.coalesce(F.size(first_table), F.lit(0)).alias("first_table_rows"),
         layout_of(first_table, profile.text_layout_max_cells).alias("layout"),
