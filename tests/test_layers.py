@@ -54,6 +54,9 @@ def test_null_keys_compare_equal(spark):
     batch = landed(spark, (None, "1", "1", "1", "1", "Console", "FY24", "2024-03-31", "src"))
     assert bronze.append_to_bronze(store, batch).inserted == 1
     assert bronze.append_to_bronze(store, batch).inserted == 0
+    no_date = landed(spark, ("T", "1", "1", "1", "1", "Console", "FY24", None, "src"), row("U"))
+    assert bronze.append_to_bronze(store, no_date).inserted == 2
+    assert bronze.append_to_bronze(store, no_date).inserted == 0
 
 
 def test_silver_rules(spark):
