@@ -159,3 +159,19 @@ def test_utc_date_ignores_session_zone(spark):
         assert one(spark, utc_date, ts, "timestamp") == dt.date(2024, 1, 1)
     finally:
         spark.conf.set("spark.sql.session.timeZone", old)
+
+
+def test_title_laws_on_random_text(spark):
+    import random
+
+    rng = random.Random(7)
+    alphabet = list("abcXYZ09") + [" ", "  ", "\t", " ", "/", "’", "ʼ", "–", "-", "'", "\x1c"]
+    raws = ["".join(rng.choice(alphabet) for _ in range(rng.randint(0, 12))) for _ in range(400)]
+    df = spark.createDataFrame([(r, r.upper(), " " + r.replace(" ", "   ") + "\t") for r in raws], "a string, b string, c string")
+    out = df.select(
+        normalize_title(F.col("a")).alias("t"),
+        normalize_title(F.col("b")).alias("upper"),
+        normalize_title(F.col("c")).alias("spaced"),
+    ).select("t", "upper", "spaced", normalize_title(F.col("t")).alias("twice"))
+    for r in out.collect():
+        assert r.t == r.upper == r.spaced == r.twice
