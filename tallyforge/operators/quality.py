@@ -4,9 +4,10 @@
 * ``not_null``: failures = rows where the column is NULL.
 * ``relationships``: failures = fact rows whose non-NULL key has no parent row.
 
-Each rule is one aggregate over a gold table; the key sides of relationship checks
-are reduced to distinct keys with counts before the anti join, so a hot key costs
-one row per map task.
+The fact table is read twice: once for the uniqueness of ``sale_id`` and once for a
+summary per (game_id, platform_id) with row and NULL counts, which serves all its
+not-null and relationship rules. Relationship checks anti-join those distinct keys,
+so a hot key costs one row per map task.
 """
 
 from __future__ import annotations
@@ -54,12 +55,26 @@ def _unique_counts(df: DataFrame, column: str) -> DataFrame:
     )
 
 
-def _orphans_by_key(child: DataFrame, fk: str, parent: DataFrame, pk: str) -> DataFrame:
-    keys = child.where(F.col(fk).isNotNull()).groupBy(F.col(fk).alias("_key")).agg(F.count(F.lit(1)).alias("_n"))
+def _orphans_by_key(child: DataFrame, fk: str, parent: DataFrame, pk: str, weight: str | None = None) -> DataFrame:
+    """Distinct non-NULL child keys absent from the parent, with their child row counts (``_n``)."""
+    rows = F.sum(weight) if weight else F.count(F.lit(1))
+    keys = child.where(F.col(fk).isNotNull()).groupBy(F.col(fk).alias("_key")).agg(rows.alias("_n"))
     parents = parent.select(F.col(pk).alias("_parent")).where(F.col("_parent").isNotNull()).distinct()
     return keys.join(parents, F.col("_key") == F.col("_parent"), "left_anti")
 
 
+def _fact_key_summary(fct: DataFrame) -> DataFrame:
+    """One row per (game_id, platform_id) with row counts and NULL counts of the fact.
+
+    A single aggregation over the fact serves every not-null and relationship rule of
+    the fact table; it is as small as the number of title and platform pairs.
+    """
+    return fct.groupBy("game_id", "platform_id").agg(
+        F.count(F.lit(1)).alias("_n"),
+        *[F.count_if(F.col(c).isNull()).alias(f"_null_{c}") for m, c in NOT_NULL_RULES if m == FCT_SALES],
+    )
+
+
 def rule_results(gold: dict[str, DataFrame]) -> DataFrame:
     """One row per rule: ``model, column_name, rule, failures, passed``."""
     parts = []
@@ -69,7 +84,7 @@ def rule_results(gold: dict[str, DataFrame]) -> DataFrame:
                 F.lit(model).alias("model"), F.lit(column).alias("column_name"), F.lit("unique").alias("rule"), "failures"
             )
         )
-    for model in (DIM_GAME, DIM_PLATFORM, FCT_SALES):
+    for model in (DIM_GAME, DIM_PLATFORM):
         cols = [c for m, c in NOT_NULL_RULES if m == model]
         counts = gold[model].agg(*[F.count_if(F.col(c).isNull()).alias(c) for c in cols])
         stacked = counts.select(
@@ -78,8 +93,18 @@ def rule_results(gold: dict[str, DataFrame]) -> DataFrame:
         parts.append(
             stacked.select(F.lit(model).alias("model"), "r.column_name", F.lit("not_null").alias("rule"), "r.failures")
         )
+    summary = _fact_key_summary(gold[FCT_SALES])
+    fact_cols = [c for m, c in NOT_NULL_RULES if m == FCT_SALES]
+    fact_nulls = summary.agg(*[F.coalesce(F.sum(f"_null_{c}"), F.lit(0)).alias(c) for c in fact_cols])
+    parts.append(
+        fact_nulls.select(
+            F.explode(
+                F.array(*[F.struct(F.lit(c).alias("column_name"), F.col(c).alias("failures")) for c in fact_cols])
+            ).alias("r")
+        ).select(F.lit(FCT_SALES).alias("model"), "r.column_name", F.lit("not_null").alias("rule"), "r.failures")
+    )
     for child, fk, parent, pk in RELATIONSHIP_RULES:
-        orphans = _orphans_by_key(gold[child], fk, gold[parent], pk)
+        orphans = _orphans_by_key(summary.withColumnRenamed("_n", "_rows"), fk, gold[parent], pk, "_rows")
         parts.append(
             orphans.agg(F.coalesce(F.sum("_n"), F.lit(0)).alias("failures")).select(
                 F.lit(child).alias("model"), F.lit(fk).alias("column_name"), F.lit("relationships").alias("rule"), "failures"
