@@ -16,9 +16,14 @@ REQUIRED_CONF = {
 }
 
 
-def build_session(master: str = "local[*]", app_name: str = "tallyforge", shuffle_partitions: int = 8) -> SparkSession:
-    """A session for local runs and tests (the Spark UI stays off)."""
-    builder = SparkSession.builder.master(master).appName(app_name)
+def build_session(
+    master: str = "local[*]", app_name: str = "tallyforge", shuffle_partitions: int = 8, driver_memory: str = "16g"
+) -> SparkSession:
+    """A session for local runs and tests (the Spark UI stays off).
+
+    In local mode the driver JVM runs every task, so its heap is the executors' memory.
+    """
+    builder = SparkSession.builder.master(master).appName(app_name).config("spark.driver.memory", driver_memory)
     for key, value in REQUIRED_CONF.items():
         builder = builder.config(key, value)
     builder = (
