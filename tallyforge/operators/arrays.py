@@ -54,10 +54,3 @@ def carry_forward(values: Column, element_type: str = "string") -> Column:
         return F.concat(lead, F.flatten(segments))
 
     return bind(F.struct(event_positions(values).alias("events"), F.size(values).alias("n")), fill)
-
-
-def first_index(flags: Column) -> Column:
-    """Index of the first true element, NULL when none."""
-    return F.get(
-        F.filter(F.transform(flags, lambda f, i: F.when(f, i).otherwise(F.lit(-1))), lambda x: x >= 0), 0
-    )

@@ -20,11 +20,6 @@ from tallyforge.functions.titles import fiscal_year_token
 from tallyforge.profile import ReportProfile
 
 
-def unique_pages(pages: DataFrame) -> DataFrame:
-    """Pages with one row per (file_id, page_no); rows sharing those are copies."""
-    return pages.dropDuplicates(["file_id", "page_no"])
-
-
 def repaired_pages(pages: DataFrame) -> DataFrame:
     """``file_id, page_no, text`` with the text repaired (NULL read as '')."""
     return pages.select("file_id", "page_no", repair_glyphs(F.col("text")).alias("text"))
