@@ -19,6 +19,7 @@ transaction log.
 from __future__ import annotations
 
 import datetime as dt
+import os
 import uuid
 from dataclasses import dataclass
 
@@ -70,6 +71,8 @@ class LayerStore:
         return f"{self.root}/_commits"
 
     def _load_log(self) -> list[Commit]:
+        if "://" not in self.log_path and not os.path.exists(self.log_path.removeprefix("file:")):
+            return []
         try:
             rows = self.spark.read.schema(COMMIT_LOG).parquet(self.log_path).collect()
         except Exception as err:
