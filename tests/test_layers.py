@@ -151,3 +151,14 @@ def test_full_refresh_replaces_layers(spark):
     assert store.read(bronze.BRONZE_TABLE, BRONZE).count() == 0
     assert bronze.replace_bronze(store, landed(spark, row("A"), row("A"))).inserted == 2
     assert store.read(bronze.BRONZE_TABLE, BRONZE).select("ingested_at").distinct().count() == 1
+
+
+def test_reopened_store_sees_committed_tables(spark):
+    store = LayerStore.fresh(spark, "t-reopen")
+    bronze.append_to_bronze(store, landed(spark, row("A")), tag="batch-1")
+    elt.rebuild_silver(store)
+    again = LayerStore(spark, store.root)
+    assert again.read(bronze.BRONZE_TABLE, BRONZE).count() == 1
+    assert again.read(silver.SILVER_TABLE, SILVER).count() == 1
+    assert again.has_tag("batch-1")
+    assert bronze.append_to_bronze(again, landed(spark, row("A"))).inserted == 0
