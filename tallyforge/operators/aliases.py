@@ -6,11 +6,7 @@ identical figures (same source, platform, date, global and life-to-date units, t
 global units above 0). Components are the transitive closure of the links.
 
 Links are never emitted as all pairs of a group: every member of a group is linked
-to the group's smallest title (a star), which has the same closure. Components are
-then found by min-label propagation: each title repeatedly takes the smallest label
-among itself and its neighbours until nothing changes. Each round's labels are
-checkpointed to the shared checkpoint folder, so the lineage stays one round long
-and a lost executor only repeats the current round.
+to the group's smallest title (a star), which has the same closure.
 """
 
 from __future__ import annotations
@@ -19,7 +15,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallyforge.functions.titles import alias_key
-from tallyforge.session import shared_dir
+from tallyforge.operators.components import connected_components
 
 GROUP_COLUMNS = ("source", "platform_name", "snapshot_date", "global_sales", "ltd_global_sales")
 
@@ -34,7 +30,7 @@ def _star(members: DataFrame, group_cols: list[str]) -> DataFrame:
 
 
 def alias_edges(silver: DataFrame) -> DataFrame:
-    """Undirected links between titles, as both directions of each star edge."""
+    """Links between titles: each title with the smallest of its group."""
     titles = silver.select("game_title").distinct()
     spelled = _star(titles.withColumn("_key", alias_key(F.col("game_title"))), ["_key"])
     filled = F.lit(True)
@@ -42,33 +38,13 @@ def alias_edges(silver: DataFrame) -> DataFrame:
         filled = filled & F.col(c).isNotNull()
     co_reported = silver.where(filled & (F.col("global_sales") > 0)).select(*GROUP_COLUMNS, "game_title").distinct()
     printed = _star(co_reported, list(GROUP_COLUMNS))
-    one_way = spelled.unionByName(printed)
-    both = one_way.unionByName(one_way.select(F.col("dst").alias("src"), F.col("src").alias("dst")))
-    return both.distinct()
+    return spelled.unionByName(printed).distinct()
 
 
 def title_alias_components(silver: DataFrame) -> DataFrame:
     """``game_title, component, size``: component is the smallest title of the component."""
-    spark = silver.sparkSession
-    shared_dir(spark)
-    edges = alias_edges(silver).checkpoint()
-    labels = silver.select("game_title").distinct().select("game_title", F.col("game_title").alias("label"))
-    labels = labels.checkpoint()
-    while True:
-        offered = edges.join(labels.select(F.col("game_title").alias("dst"), F.col("label").alias("offer")), "dst").select(
-            F.col("src").alias("game_title"), "offer"
-        )
-        updated = (
-            labels.join(offered.groupBy("game_title").agg(F.min("offer").alias("offer")), "game_title", "left")
-            .select("game_title", F.least("label", F.coalesce("offer", "label")).alias("label"))
-            .checkpoint()
-        )
-        changed = updated.join(labels.withColumnRenamed("label", "_old"), "game_title").where(
-            F.col("label") != F.col("_old")
-        )
-        done = changed.isEmpty()
-        labels = updated
-        if done:
-            break
-    sizes = labels.groupBy("label").agg(F.count(F.lit(1)).alias("size"))
-    return labels.join(sizes, "label").select("game_title", F.col("label").alias("component"), "size")
+    titles = silver.select("game_title").distinct()
+    found = connected_components(alias_edges(silver)).withColumnRenamed("node", "game_title")
+    labels = titles.join(found, "game_title", "left").withColumn("component", F.coalesce("component", "game_title"))
+    sizes = labels.groupBy("component").agg(F.count(F.lit(1)).alias("size"))
+    return labels.join(sizes, "component").select("game_title", "component", "size")
