@@ -15,7 +15,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tallyforge.llm.words import Words, bucket_count, deal, rolling, runs, slices, unpack
+from tallyforge.llm.words import Words, bucket_count, deal, mix, rolling, runs, slices, unpack
 from tallyforge.sources.scratch import stored
 
 NO_ID = 2**63 - 1
@@ -49,17 +49,30 @@ def _windows(size: int, buckets: int):
     return run
 
 
-def _repeated(bucket: pa.Table) -> pa.Table:
-    columns = [[unpack(x.as_py(), kind) for x in bucket[name]] for name, kind in (("keys", "u8"), ("ids", "i8"), ("known", "?"))]
-    keys, ids, known = map(np.concatenate, columns)
-    order, later, _ = _later(keys[~known], ids[~known])
-    keys = np.concatenate([keys[~known][order][later], keys[known]])
-    ids = np.concatenate([ids[~known][order][later], ids[known]])
+def _columns(rows: pa.Table, **kinds: str) -> Iterator[np.ndarray]:
+    return (np.concatenate([unpack(x.as_py(), kind) for x in rows[name]]) for name, kind in kinds.items())
+
+
+def _repeated(buckets: int):
+    def run(rows: pa.Table) -> pa.Table:
+        keys, ids, known = _columns(rows, keys="u8", ids="i8", known="?")
+        order, later, _ = _later(keys[~known], ids[~known])
+        keys = np.concatenate([keys[~known][order][later], keys[known]])
+        ids = np.concatenate([ids[~known][order][later], ids[known]])
+        answers = list(deal(mix(ids.view(np.uint64)), buckets, keys=keys, ids=ids))
+        return pa.Table.from_pylist(answers, pa.schema([("bucket", pa.int64()), ("keys", pa.binary()), ("ids", pa.binary())]))
+
+    return run
+
+
+def _by_document(rows: pa.Table) -> pa.Table:
+    """The repeated windows of each document, as one value."""
+    keys, ids = _columns(rows, keys="u8", ids="i8")
     order = np.argsort(ids, kind="stable")
     at = runs(ids[order])
-    offsets = pa.py_buffer((np.append(at, len(order)) * 8).astype(np.int32))
-    found = pa.Array.from_buffers(pa.binary(), len(at), [None, offsets, pa.py_buffer(keys[order])])
-    return pa.table({"id": ids[order][at], "windows": found})
+    ends = [*at[1:], len(order)]
+    windows = pa.array([keys[order[a:b]].tobytes() for a, b in zip(at, ends)], pa.large_binary())
+    return pa.table({"id": ids[order][at], "windows": windows.cast(pa.binary())})
 
 
 def _cut(size: int):
@@ -73,11 +86,11 @@ def _cut(size: int):
                 low, high = words.first[k], words.first[k + 1]
                 n_words.append(high - low)
                 windows = found[row + k].as_py()
-                if not windows:
+                if windows is None:
                     intervals.append([])
                     kept_texts.append(b" ".join(part[k].split()))
                     continue
-                repeated = np.isin(keys[own[k] : own[k + 1]], np.frombuffer(b"".join(windows), np.uint64))
+                repeated = np.isin(keys[own[k] : own[k + 1]], np.frombuffer(windows, np.uint64))
                 begin = at[own[k] : own[k + 1]][repeated] - low
                 change = np.zeros(high - low + 1, np.int64)
                 np.add.at(change, begin, 1)
@@ -107,9 +120,11 @@ def without_repeated_passages(documents: DataFrame, window: int = 13, id_column:
     """
     spark = documents.sparkSession
     rows = documents.select(F.coalesce(F.col(id_column).cast("bigint"), F.lit(NO_ID)).alias("id"), F.col(text_column).alias("text"))
-    dealt = rows.mapInArrow(_windows(window, bucket_count(spark)), "bucket bigint, keys binary, ids binary, known binary")
-    found = dealt.groupBy("bucket").applyInArrow(_repeated, "id bigint, windows binary")
-    found = stored(found, "repeated-windows").groupBy("id").agg(F.collect_list("windows").alias("windows"))
+    buckets = bucket_count(spark)
+    packed = "bucket bigint, keys binary, ids binary"
+    dealt = rows.mapInArrow(_windows(window, buckets), f"{packed}, known binary")
+    answers = dealt.groupBy("bucket").applyInArrow(_repeated(buckets // 4), packed)
+    found = stored(answers.groupBy("bucket").applyInArrow(_by_document, "id bigint, windows binary"), "repeated-windows")
     cut = F.arrow_udf(_cut(window), RESULT)
     out = rows.join(found, "id", "left").select("id", cut("text", "windows").alias("r"))
     return out.select(F.nullif("id", F.lit(NO_ID)).alias("id"), "r.n_words", "r.removed", "r.kept_text")
