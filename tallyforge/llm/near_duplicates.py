@@ -22,11 +22,13 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tallyforge.llm.words import Words, mix, rolling, slices
+from tallyforge.llm.words import Words, bucket_count, mix, rolling, runs, slices
 from tallyforge.operators.components import connected_components
 from tallyforge.sources.scratch import stored
 
 PLACE_BITS = 20
+BLOCK_SETS = 1024
+MATRIX_COLUMNS = 4096
 _BASE = np.uint64(0x2545F4914F6CDD1D)
 
 
@@ -99,30 +101,63 @@ def _confirmed(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
     return pairs.where(100 * common >= percent * (F.size("set_a") + F.size("set_b") - common)).select("a", "b")
 
 
-def _with_one(placed: DataFrame, order: Column) -> DataFrame:
-    """Members of bands that hold several groups, each with its band's first member in the given order."""
+def _with_one(placed: DataFrame, order: Column, percent: int) -> DataFrame:
+    """Pairs of each set in a band of several groups with the band's first set in the given order."""
     one = F.min_by(F.struct("least", "size", "group"), order)
     bands = placed.groupBy("key").agg(F.min("group").alias("low"), F.max("group").alias("high"), one.alias("other"))
     bands = stored(bands.where("low < high").select("key", "other"), "open-bands")
-    return placed.join(bands, "key").where("group != other.group")
-
-
-def _with_lowest(placed: DataFrame) -> DataFrame:
-    return _with_one(placed, F.col("least"))
+    pairs = placed.join(bands, "key").where("group != other.group")
+    pairs = pairs.where(f"100 * least(size, other.size) >= {percent} * greatest(size, other.size)")
+    return pairs.select(F.greatest("least", "other.least").alias("a"), F.least("least", "other.least").alias("b")).distinct()
+
+
+def _links_in_blocks(percent: int):
+    """Links between the asking sets of each block and its other sets, by products of 0/1 matrices."""
+
+    def run(rows: pa.Table) -> pa.Table:
+        blocks, ids, groups, asks = (rows[c].to_numpy() for c in ("block", "id", "group", "asks"))
+        shingles = rows["shingles"].combine_chunks()
+        values, ends = shingles.values.to_numpy(), shingles.offsets.to_numpy()
+        order = np.argsort(blocks, kind="stable")
+        links = []
+        for block in np.split(order, runs(blocks[order])[1:]):
+            sizes = ends[block + 1] - ends[block]
+            held = np.concatenate([values[ends[k] : ends[k + 1]] for k in block])
+            _, column, count = np.unique(held, return_inverse=True, return_counts=True)
+            row, column = np.repeat(np.arange(len(block)), sizes)[count[column] > 1], (np.cumsum(count > 1) - 1)[column[count[column] > 1]]
+            asking = asks[block]
+            common = np.zeros((asking.sum(), (~asking).sum()), np.float32)
+            for low in range(0, int((count > 1).sum()), MATRIX_COLUMNS):
+                part = (column >= low) & (column < low + MATRIX_COLUMNS)
+                matrix = np.zeros((len(block), MATRIX_COLUMNS), np.float32)
+                matrix[row[part], column[part] - low] = 1
+                common += matrix[asking] @ matrix[~asking].T
+            either = sizes[asking][:, None] + sizes[~asking][None, :] - common
+            apart = groups[block][asking][:, None] != groups[block][~asking][None, :]
+            a, b = np.nonzero((100 * common >= percent * either) & apart)
+            links.append(np.stack([ids[block][asking][a], ids[block][~asking][b]]))
+        a, b = np.concatenate(links, axis=1)
+        return pa.table({"a": np.maximum(a, b), "b": np.minimum(a, b)})
 
+    return run
 
-def _with_random(placed: DataFrame) -> DataFrame:
-    return _with_one(placed, F.xxhash64("least", "key"))
 
+def _rest(placed: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
+    """Links of sets outside their band's largest group with any set of the band's other groups.
 
-def _with_all(placed: DataFrame) -> DataFrame:
-    """Members outside their band's largest group, each with all members of other groups."""
+    The sets of a band lie in blocks of a bounded size, and the asking ones visit each block.
+    """
     sizes = placed.groupBy("key", "group").agg(F.count("*").alias("n"))
-    bands = sizes.groupBy("key").agg(F.count("*").alias("groups"), F.max_by("group", F.struct("n", "group")).alias("main"))
-    placed = stored(placed.join(stored(bands.where("groups > 1"), "open-bands"), "key"), "open-members")
-    others = placed.select("key", F.struct("least", "size", "group", (F.col("group") == F.col("main")).alias("in_main")).alias("other"))
-    pairs = placed.where("group != main").join(others, "key")
-    return pairs.where("group != other.group and (other.in_main or least < other.least)")
+    bands = sizes.groupBy("key").agg(F.count("*").alias("groups"), F.sum("n").alias("n"), F.max_by("group", F.struct("n", "group")).alias("main"))
+    # A band of two sets has had its only pair compared.
+    bands = stored(bands.where("groups > 1 and n > 2").selectExpr("key", "main", f"cast(ceil(n / {BLOCK_SETS}) as int) as blocks"), "open-bands")
+    placed = placed.join(bands, "key").select("key", F.col("least").alias("id"), "group", "main", "blocks")
+    answering = placed.select("key", "id", "group", F.pmod(F.xxhash64("id"), "blocks").alias("part"), F.lit(False).alias("asks"))
+    asking = placed.where("group != main").withColumn("part", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
+    rows = answering.union(asking.select("key", "id", "group", F.col("part").cast("bigint"), F.lit(True).alias("asks")))
+    rows = rows.select(F.xxhash64("key", "part").alias("block"), "id", "group", "asks").join(sets, "id")
+    rows = rows.withColumn("bucket", F.pmod("block", F.lit(bucket_count(sets.sparkSession))))
+    return rows.groupBy("bucket").applyInArrow(_links_in_blocks(percent), "a bigint, b bigint").distinct()
 
 
 def near_duplicate_groups(
@@ -162,15 +197,12 @@ def near_duplicate_groups(
     sets = stored(sets, "sets")
 
     groups = members.select(F.col("least").alias("node"), F.col("least").alias("component")).limit(0)
-    tried = near = None
-    for choose in (_with_lowest, _with_random, _with_all):
+    near = None
+    for order in (F.col("least"), F.xxhash64("least", "key"), None):
         placed = members.join(groups.withColumnRenamed("node", "least"), "least", "left")
         placed = placed.withColumn("group", F.coalesce("component", "least")).drop("component")
-        pairs = choose(placed).where(f"100 * least(size, other.size) >= {percent} * greatest(size, other.size)")
-        pairs = pairs.select(F.greatest("least", "other.least").alias("a"), F.least("least", "other.least").alias("b")).distinct()
-        pairs = stored(pairs if tried is None else pairs.join(tried, ["a", "b"], "left_anti"), "pairs")
-        tried = pairs if tried is None else tried.union(pairs)
-        found = stored(_confirmed(pairs, sets, percent), "near")
+        found = _rest(placed, sets, percent) if order is None else _confirmed(_with_one(placed, order, percent), sets, percent)
+        found = stored(found, "links-between-sets")
         near = found if near is None else near.union(found)
         if not found.isEmpty():
             groups = stored(connected_components(near), "groups")
