@@ -23,7 +23,7 @@ SYMBOLS = np.isin(np.arange(256), list(b"#*$%&|<>"))
 LEAST_SCORE = -0.25
 # Trusted documents that the likelihoods use at most, chosen by a hash of their id.
 MAX_TRUSTED = 20_000
-# Added to each count, so that a run seen in one of the two only has a finite ratio.
+# Added to the count in trusted texts and to the one expected there, so that rare runs say little.
 SMOOTHING = 1.0
 RULES = "struct<n_words bigint, word_chars bigint, n_symbols bigint, n_dup_lines bigint, n_repeat_words bigint, score double>"
 
@@ -64,10 +64,10 @@ def learn_ratios(texts: DataFrame) -> np.ndarray:
     """Log ratio of each hashed run from all rows of ``text, trusted``; the table's size is fixed."""
     counted = texts.mapInArrow(_count, "gram bigint, raw bigint, trusted bigint")
     sums = counted.groupBy("gram").agg(F.sum("raw").alias("raw"), F.sum("trusted").alias("trusted")).toPandas()
-    counts = np.full((2, 1 << GRAM_BITS), SMOOTHING)
-    counts[:, sums["gram"]] += sums[["raw", "trusted"]].to_numpy().T
-    raw, trusted = np.log(counts / counts.sum(axis=1, keepdims=True))
-    return (trusted - raw).astype(np.float32)
+    raw, trusted = np.zeros((2, 1 << GRAM_BITS))
+    raw[sums["gram"]], trusted[sums["gram"]] = sums["raw"], sums["trusted"]
+    expected = raw * (trusted.sum() / max(raw.sum(), 1))
+    return np.log((trusted + SMOOTHING) / (expected + SMOOTHING)).astype(np.float32)
 
 
 def learn_from_labels(documents: DataFrame, labels: DataFrame, most: int = MAX_TRUSTED) -> np.ndarray:
