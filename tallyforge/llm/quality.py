@@ -20,7 +20,7 @@ from tallyforge.llm.words import SPACE, Texts, Words, mix, rolling, runs, slices
 GRAM_BITS = 16
 SYMBOLS = np.isin(np.arange(256), list(b"#*$%&|<>"))
 # Documents below this mean log ratio are rejected.
-LEAST_SCORE = -0.25
+LEAST_SCORE = -0.5
 # Trusted documents that the likelihoods use at most, chosen by a hash of their id.
 MAX_TRUSTED = 20_000
 # Added to the count in trusted texts and to the one expected there, so that rare runs say little.
