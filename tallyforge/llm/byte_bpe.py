@@ -24,7 +24,7 @@ from pyspark.sql import functions as F
 # Pieces of a text that are encoded separately.
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 # Sizes at which a worker forgets what it has remembered.
-MAX_STATES = 300_000
+MAX_STATES = 150_000
 MAX_PIECES = 300_000
 DECODED_AT_ONCE = 4096
 
@@ -46,7 +46,7 @@ class Transducer:
     def _forget(self) -> None:
         self.numbers = {(((), b"", b""),): 0}
         self.states = [(((), b"", b""),)]
-        self.steps: list[dict[int, tuple[int, tuple[int, ...]]]] = [{}]
+        self.steps: dict[int, tuple[int, tuple[int, ...]]] = {}
         self.last: list[tuple[int, ...]] = [()]
 
     def merged(self, text: bytes) -> list[bytes]:
@@ -81,9 +81,8 @@ class Transducer:
         if ways not in self.numbers:
             self.numbers[ways] = len(self.states)
             self.states.append(ways)
-            self.steps.append({})
             self.last.append(next((pending for pending, _, begun in ways if not begun), ()))
-        self.steps[state][byte] = found = self.numbers[ways], tuple(agreed)
+        self.steps[256 * state + byte] = found = self.numbers[ways], tuple(agreed)
         return found
 
     def encode(self, piece: bytes) -> tuple[int, ...]:
@@ -91,7 +90,7 @@ class Transducer:
             self._forget()
         state, out = 0, []
         for byte in piece:
-            state, tokens = self.steps[state].get(byte) or self._step(state, byte)
+            state, tokens = self.steps.get(256 * state + byte) or self._step(state, byte)
             if tokens:
                 out += tokens
         return (*out, *self.last[state])

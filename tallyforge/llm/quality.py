@@ -18,6 +18,8 @@ from pyspark.sql import functions as F
 from tallyforge.llm.words import SPACE, Texts, Words, mix, rolling, runs, slices
 
 GRAM_BITS = 16
+# Each byte takes some forty bytes while its runs are counted.
+SLICE_BYTES = 1 << 20
 SYMBOLS = np.isin(np.arange(256), list(b"#*$%&|<>"))
 # Documents below this mean log ratio are rejected.
 LEAST_SCORE = -0.5
@@ -52,7 +54,7 @@ def _count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     raw, trusted = np.zeros((2, 1 << GRAM_BITS), np.int64)
     for batch in batches:
         marks = batch.column(1).to_numpy(zero_copy_only=False).astype(bool)
-        for row, texts in slices(batch.column(0)):
+        for row, texts in slices(batch.column(0), SLICE_BYTES):
             codes, counts = grams(texts)
             raw += np.bincount(codes, minlength=len(raw))
             trusted += np.bincount(codes[np.repeat(marks[row : row + texts.rows], counts)], minlength=len(raw))
@@ -111,7 +113,7 @@ def _repeated_words(words: Words) -> np.ndarray:
 def _measure(ratios: np.ndarray):
     def run(column: pa.Array) -> pa.Array:
         out = [np.zeros((6, 0))]
-        for _, texts in slices(column):
+        for _, texts in slices(column, SLICE_BYTES):
             words, sizes = Words.of(texts), np.diff(texts.offsets)
             characters = ((texts.data & 0xC0) != 0x80) & ~SPACE[texts.data]
             codes, counts = grams(texts)

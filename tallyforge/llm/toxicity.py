@@ -19,6 +19,8 @@ from pyspark.sql import functions as F
 from tallyforge.llm.words import SPACE, Texts, slices
 
 SUBWORD_BITS = 17
+# Each byte takes some hundred bytes while its runs are hashed.
+SLICE_BYTES = 1 << 20
 LENGTHS = (3, 4, 5)
 DIMENSIONS = 8
 # Subwords in fewer training texts than this say nothing, which keeps the model from learning single texts by heart.
@@ -103,7 +105,7 @@ def learn_from_labels(documents: DataFrame, labels: DataFrame, most: int = MAX_E
 def _score(model: ToxicityModel):
     def run(column: pa.Array) -> pa.Array:
         out = [np.zeros(0)]
-        for _, texts in slices(column):
+        for _, texts in slices(column, SLICE_BYTES):
             total, count = np.zeros(texts.rows), np.zeros(texts.rows)
             for hashed, counts in subwords(texts):
                 sums = np.concatenate([[0], np.cumsum(model.weights[hashed], dtype=np.float64)])
