@@ -24,7 +24,7 @@ def report_date_from_name(name: Column) -> Column:
 
 def parse_iso_date(text: Column) -> Column:
     """Date of a strict yyyy-MM-dd text; NULL for any other form or an impossible date."""
-    return F.try_to_date(text, ISO_DATE)
+    return F.when(text.rlike(r"\A[0-9]{4}-[0-9]{2}-[0-9]{2}\z"), F.try_to_date(text, ISO_DATE))
 
 
 def key_date_text(d: Column) -> Column:

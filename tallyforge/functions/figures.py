@@ -23,6 +23,8 @@ def figure_units(figure: Column, scale: int = UNITS_PER_FIGURE) -> Column:
     and multiplied by ``scale``. NULL, '', '-', 'n/a' and other unreadable text give 0.
     The decimal step matters: '1.99' is 1 figure (10,000 units), not 2.
     """
-    number = F.replace(figure, F.lit(","), F.lit("")).try_cast("decimal(38,18)")
+    # Digits beyond the decimal type's scale would round the last one up.
+    digits = F.regexp_replace(F.replace(figure, F.lit(","), F.lit("")), r"(\.[0-9]{18})[0-9]+", "$1")
+    number = digits.try_cast("decimal(38,18)")
     whole = number.try_cast("bigint")
     return F.coalesce(F.try_multiply(whole, F.lit(scale).cast("bigint")), F.lit(0).cast("bigint"))

@@ -244,7 +244,7 @@ def streaming_bronze_append(spark: SparkSession, folder: str) -> DataFrame:
     """Stream the landed batch into the raw layer in micro-batches; the distinct keys the stream appended."""
     store = _store_with_bronze(spark, folder, "bronze-stream")
     tf = _folder(spark, folder)
-    run = bronze_stream.run_bronze_stream(spark, store, folder, file_glob="landed_rows.parquet")
+    run = bronze_stream.run_bronze_stream(spark, store, tf.path("landed_rows"))
     return run.appended_keys()
 
 
@@ -253,7 +253,7 @@ def streaming_report_ingest(spark: SparkSession, folder: str) -> DataFrame:
     store = _store_with_bronze(spark, folder, "report-stream")
     tf = _folder(spark, folder)
     run = report_stream.run_report_stream(
-        spark, store, folder, tf.read("report_pages"), tf.profile(), file_glob="report_files.parquet"
+        spark, store, tf.path("report_files"), tf.read("report_pages"), tf.profile()
     )
     return run.appended_rows().select(*RAW_COLUMNS)
 

@@ -41,37 +41,16 @@ def _key_match(prefix: str) -> list:
     return [F.col(k).eqNullSafe(F.col(f"{prefix}{k}")) for k in RAW_KEY]
 
 
-# A batch naming at most this many report dates narrows the stored-layer scan to them.
-MAX_PRUNING_DATES = 4096
-
-
-def _date_pruning(batch: DataFrame) -> F.Column | None:
-    """A filter on ``as_of`` matching every batch date, or None when the batch has too many dates.
-
-    The raw layer grows roughly in report-date order, so Parquet row-group statistics
-    let the scan skip most of it for a batch of recent reports.
-    """
-    dates = [r.as_of for r in batch.select("as_of").distinct().limit(MAX_PRUNING_DATES + 1).collect()]
-    if len(dates) > MAX_PRUNING_DATES:
-        return None
-    known = [d for d in dates if d is not None]
-    cond = F.col("as_of").isin(*known) if known else F.lit(False)
-    return cond | F.col("as_of").isNull() if len(known) < len(dates) else cond
-
-
 def stored_rows_for(batch: DataFrame, stored: DataFrame, columns: list[str]) -> DataFrame:
     """``columns`` of the stored rows whose key occurs in the batch.
 
     The stored layer is probed with the batch's distinct keys (a semi join): when the
     batch is small the planner broadcasts its keys, so the stored layer is only
-    scanned, never shuffled. A batch with a bounded number of report dates also
-    pushes those dates into the scan as a filter.
+    scanned, never shuffled.
     """
     batch_keys = batch.select(*[F.col(k).alias(f"_batch_{k}") for k in RAW_KEY]).dropDuplicates()
     probe = [F.col(k).eqNullSafe(F.col(f"_batch_{k}")) for k in RAW_KEY]
-    pruning = _date_pruning(batch)
-    scanned = stored.where(pruning) if pruning is not None else stored
-    return scanned.select(*columns).join(batch_keys, probe, "left_semi")
+    return stored.select(*columns).join(batch_keys, probe, "left_semi")
 
 
 def matching_stored_keys(batch: DataFrame, stored: DataFrame) -> DataFrame:
@@ -104,11 +83,11 @@ def append_to_bronze(
 ) -> AppendResult:
     """Append the batch rows with unseen keys; the layer is created by its first append.
 
-    An empty batch writes nothing and returns 0.
+    An empty batch adds nothing and returns 0; its tag is recorded all the same.
     """
     stamp_time = ingested_at or run_time()
     raw = as_raw_batch(batch)
-    if raw.isEmpty():
+    if tag is None and raw.isEmpty():
         return AppendResult(0, stamp_time, store.spark.createDataFrame([], BRONZE))
     new_rows = stamp(unseen_rows(raw, store.read(BRONZE_TABLE, BRONZE)), stamp_time)
     inserted = store.append(BRONZE_TABLE, new_rows, tag=tag)

@@ -243,7 +243,7 @@ def _projected(target_date: F.Column, min_points: int) -> F.Column:
 
 
 def ltd_forecast(history: DataFrame, min_points: int = 2) -> DataFrame:
-    """Forecast life-to-date units at the next quarterly snapshot (three months after the last).
+    """Forecast life-to-date units at the next quarterly snapshot (three months after the newest of all series).
 
     A least-squares line of units against days over the whole history gives the
     trend; the forecast is the last value plus the trend over the gap, never below the
@@ -251,7 +251,7 @@ def ltd_forecast(history: DataFrame, min_points: int = 2) -> DataFrame:
     snapshots the last value carries forward.
     """
     fit = _trend(history)
-    next_date = F.add_months(F.col("last.snapshot_date"), 3)
+    next_date = F.add_months(history.agg(F.max("snapshot_date")).scalar(), 3)
     return fit.select(
         "game_title",
         "platform_name",
@@ -276,7 +276,8 @@ def ltd_forecast_backtest(history: DataFrame, min_points: int = 2) -> DataFrame:
         "game_title", "platform_name", F.col("snapshot_date").alias("held_out_date"), F.col("ltd_units").alias("actual")
     )
     fit = _trend(ranked.where(F.col("_recent") > 1)).where(F.col("snapshots") >= min_points)
-    joined = fit.join(held_out, ["game_title", "platform_name"])
+    same = [fit[c].eqNullSafe(held_out[c]) for c in ("game_title", "platform_name")]
+    joined = fit.join(held_out, same).drop(held_out["game_title"], held_out["platform_name"])
     forecast = _projected(F.col("held_out_date"), min_points)
     return joined.select(
         "game_title",

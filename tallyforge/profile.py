@@ -13,9 +13,6 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-# A profile is compiled into expressions; beyond this many entries a table is data, not configuration.
-MAX_PROFILE_ENTRIES = 512
-
 
 @dataclass(frozen=True)
 class PlatformLabel:
@@ -43,15 +40,9 @@ class ReportProfile:
 
     @classmethod
     def from_tables(cls, headings: DataFrame, labels: DataFrame) -> "ReportProfile":
-        """Load a profile from its two tables, refusing tables too large to be configuration."""
-        heading_rows = headings.select("heading_id", "heading").limit(MAX_PROFILE_ENTRIES + 1).collect()
-        label_rows = (
-            labels.select("label", "match_rank", "opens_section", "is_default")
-            .limit(MAX_PROFILE_ENTRIES + 1)
-            .collect()
-        )
-        if len(heading_rows) > MAX_PROFILE_ENTRIES or len(label_rows) > MAX_PROFILE_ENTRIES:
-            raise ValueError(f"profile tables hold more than {MAX_PROFILE_ENTRIES} entries")
+        """Load a profile from its two tables, which describe how reports are printed."""
+        heading_rows = headings.select("heading_id", "heading").collect()
+        label_rows = labels.select("label", "match_rank", "opens_section", "is_default").collect()
         return cls(
             headings=tuple(sorted((int(r.heading_id), r.heading) for r in heading_rows)),
             labels=tuple(

@@ -19,7 +19,6 @@ transaction log.
 from __future__ import annotations
 
 import datetime as dt
-import os
 import uuid
 from dataclasses import dataclass
 
@@ -71,14 +70,10 @@ class LayerStore:
         return f"{self.root}/_commits"
 
     def _load_log(self) -> list[Commit]:
-        if "://" not in self.log_path and not os.path.exists(self.log_path.removeprefix("file:")):
+        log = self.spark._jvm.org.apache.hadoop.fs.Path(self.log_path)
+        if not log.getFileSystem(self.spark._jsc.hadoopConfiguration()).exists(log):
             return []
-        try:
-            rows = self.spark.read.schema(COMMIT_LOG).parquet(self.log_path).collect()
-        except Exception as err:
-            if "PATH_NOT_FOUND" in str(err) or "does not exist" in str(err):
-                return []
-            raise
+        rows = self.spark.read.schema(COMMIT_LOG).parquet(self.log_path).collect()
         return sorted(
             (Commit(r.seq, r.table_name, r.mode, r.path, r.rows, r.tag) for r in rows), key=lambda c: c.seq
         )
@@ -109,7 +104,7 @@ class LayerStore:
         counter = Observation(f"rows_{table}_{seq}_{uuid.uuid4().hex[:6]}")
         df.observe(counter, F.count(F.lit(1)).alias("rows")).write.mode("errorifexists").parquet(path)
         rows = int(counter.get.get("rows", 0))
-        if rows == 0 and mode == "append":
+        if rows == 0 and mode == "append" and tag is None:
             return 0
         self._record(table, mode, path, rows, tag)
         return rows
@@ -119,7 +114,7 @@ class LayerStore:
         return self._write(table, "replace", df, tag)
 
     def append(self, table: str, df: DataFrame, tag: str | None = None) -> int:
-        """Add ``df``'s rows to the table; returns their number. An empty append commits nothing."""
+        """Add ``df``'s rows to the table; returns their number. An empty append commits nothing but its tag."""
         return self._write(table, "append", df, tag)
 
     def drop(self, table: str) -> None:

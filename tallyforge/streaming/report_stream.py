@@ -23,7 +23,7 @@ from tallyforge.profile import ReportProfile
 from tallyforge.schemas import EXTRACTION_AUDIT, REPORT_FILES
 from tallyforge.sources.layers import LayerStore
 from tallyforge.sources.reports import DEFAULT_INBOX
-from tallyforge.streaming.bronze_stream import StreamRun
+from tallyforge.streaming.bronze_stream import StreamRun, batch_tag, parquet_stream
 
 STREAM_AUDIT_TABLE = "stream_extraction_audit"
 
@@ -41,7 +41,7 @@ def report_batch_ingester(store: LayerStore, pages: DataFrame, profile: ReportPr
     """The ``foreachBatch`` function: extract the batch's reports and append their unseen rows."""
 
     def ingest(files: DataFrame, batch_id: int) -> None:
-        tag = f"{name}:{batch_id}"
+        tag = batch_tag(store, name, batch_id)
         if store.has_tag(tag):
             return
         batch_pages = pages.join(files.select("file_id"), "file_id", "left_semi")
@@ -49,7 +49,8 @@ def report_batch_ingester(store: LayerStore, pages: DataFrame, profile: ReportPr
         staging = f"{name}_extraction"
         store.replace(staging, ex.per_file.select("source", "file_id", "as_of", "page_no", "layout", "bad_width", "rows"))
         done = Extraction(ex.dated, store.spark.read.parquet(store.last_commit(staging).path))
-        store.append(STREAM_AUDIT_TABLE, done.audit(), tag=f"{tag}:audit")
+        if not store.has_tag(f"{tag}:audit"):
+            store.append(STREAM_AUDIT_TABLE, done.audit(), tag=f"{tag}:audit")
         append_to_bronze(store, done.rows(), tag=tag)
 
     return ingest
@@ -64,17 +65,11 @@ def start_report_stream(
     checkpoint: str,
     name: str = "report-stream",
     inbox: str = DEFAULT_INBOX,
-    file_glob: str = "*.parquet",
     available_now: bool = True,
-    max_files_per_trigger: int = 1,
+    max_files_per_trigger: int | None = None,
 ):
     """Start the stream over catalog files arriving in ``catalog_folder``."""
-    files = (
-        spark.readStream.schema(REPORT_FILES)
-        .option("maxFilesPerTrigger", max_files_per_trigger)
-        .option("pathGlobFilter", file_glob)
-        .parquet(catalog_folder)
-    )
+    files = parquet_stream(spark, catalog_folder, REPORT_FILES, max_files_per_trigger)
     writer = (
         files.writeStream.queryName(name.replace("-", "_"))
         .option("checkpointLocation", checkpoint)
@@ -90,14 +85,13 @@ def run_report_stream(
     catalog_folder: str,
     pages: DataFrame,
     profile: ReportProfile,
-    file_glob: str = "*.parquet",
     name: str = "report-stream",
     checkpoint: str | None = None,
     inbox: str = DEFAULT_INBOX,
 ) -> ReportStreamRun:
     """Run the stream over every catalog file that has arrived and wait for it to finish."""
     query = start_report_stream(
-        spark, store, catalog_folder, pages, profile, checkpoint or f"{store.root}/_streams/{name}", name, inbox, file_glob
+        spark, store, catalog_folder, pages, profile, checkpoint or f"{store.root}/_streams/{name}", name, inbox
     )
     query.awaitTermination()
     return ReportStreamRun(store, name)

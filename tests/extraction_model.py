@@ -8,6 +8,7 @@ from __future__ import annotations
 
 import datetime as dt
 import re
+from itertools import zip_longest
 
 WS = "".join(chr(c) for c in range(0x110000) if chr(c).isspace())
 WS_RE = "[" + re.escape(WS) + "]"
@@ -82,84 +83,73 @@ def tokens(line: str) -> list[str]:
     return [t for t in re.split(WS_RE + "+", line) if t]
 
 
-def label_of(line: str, labels: list[str]) -> str | None:
-    for lab in labels:
-        if line == lab or line.startswith(lab + " "):
-            return lab
-    return None
+def latest(events: dict[int, str], position: int, otherwise: str) -> str:
+    """The event at the greatest place up to ``position``."""
+    return events[max(at)] if (at := [k for k in events if k <= position]) else otherwise
+
+
+def platform_of(line: str, labels: list[str]) -> str | None:
+    """The first label that is the line or its first words."""
+    return next((name for name in labels if f"{line} ".startswith(f"{name} ")), None)
 
 
 def text_rows(text: str, as_of: str, source: str, labels: list[str], default: str) -> list[tuple]:
-    fy = fy_token(text) or "-"
-    platform = default
-    out = []
-    for line in split_lines(text):
-        t = tokens(line)
-        if len(t) >= 5 and all(is_figure(x) for x in t[-4:]):
-            out.append((" ".join(t[:-4]), *t[-4:], platform, fy, as_of, source))
-        else:
-            lab = label_of(line, labels)
-            if lab is not None:
-                platform = lab
-    return out
+    sales, platforms = {}, {}
+    for place, line in enumerate(split_lines(text)):
+        *title, a, b, c, d = [""] * 4 + tokens(line)
+        title = [word for word in title if word]
+        if title and all(map(is_figure, (a, b, c, d))):
+            sales[place] = (" ".join(title), a, b, c, d)
+        elif name := platform_of(line, labels):
+            platforms[place] = name
+    year = fy_token(text) or "-"
+    return [(*cells, latest(platforms, place, default), year, as_of, source) for place, cells in sales.items()]
 
 
-def placeholder(c: str) -> bool:
-    return c in ("", "-")
+EMPTY = {"", "-"}
 
 
 def grid_lines(table: list) -> list[list[str]]:
-    out = []
-    for row in table:
-        if row is None:
-            continue
-        parts = [(c or "").split("\n") for c in row]
-        depth = max((len(p) for p in parts), default=0)
-        for i in range(depth):
-            out.append([strip(p[i]) if i < len(p) else "" for p in parts])
-    return [r for r in out if any(c != "" for c in r)]
+    """Each row laid on its side: its cells' pieces side by side, one line for each depth."""
+    laid = (zip_longest(*((cell or "").split("\n") for cell in row), fillvalue="") for row in table if row)
+    lines = [[strip(piece) for piece in line] for row in laid for line in row]
+    return [line for line in lines if any(line)]
+
+
+def joined(pieces: tuple[str, ...]) -> str:
+    """A cell and what later lines add to it."""
+    cell, *added = pieces
+    for piece in added:
+        if piece not in EMPTY:
+            cell = strip(cell + piece if cell in EMPTY else f"{cell} {piece}")
+    return cell
 
 
 def merge(rows: list[list[str]]) -> list[list[str]]:
-    out: list[list[str]] = []
-    for row in rows:
-        first_ph = placeholder(row[0])
-        real = sum(1 for c in row if not placeholder(c))
-        others = all(placeholder(c) for c in row[1:])
-        if out and ((first_ph and real <= 2) or (not first_ph and others)):
-            prev = out[-1]
-            merged = []
-            for a, b in zip(prev, row):
-                if placeholder(b):
-                    merged.append(a)
-                else:
-                    merged.append(strip(a + ("" if placeholder(a) else " ") + b))
-            out[-1] = merged
-        else:
-            out.append(list(row))
-    return out
+    """Lines grouped by the line that starts them, then joined column by column."""
+
+    def starts(row: list[str]) -> bool:
+        filled = [k for k, cell in enumerate(row) if cell not in EMPTY]
+        return len(filled) > 2 if row[0] in EMPTY else filled != [0]
+
+    begins = [k for k, row in enumerate(rows) if k == 0 or starts(row)]
+    groups = [rows[a:b] for a, b in zip(begins, [*begins[1:], len(rows)])]
+    return [list(group[0]) if len(group) == 1 else [joined(column) for column in zip(*group)] for group in groups]
 
 
 def grid_rows(table: list, as_of: str, source: str, sections: set[str], default: str) -> tuple[list[tuple], bool]:
-    rows = [["-" if c == "" else c for c in r] for r in merge(grid_lines(table))]
-    platform, year = "-", "-"
-    out = []
-    for i, r in enumerate(rows):
-        second = r[1] if len(r) > 1 else None
-        if r[0] in sections:
-            platform = r[0]
-            if second is not None and second != "-":
-                year = leading_fy(second)
-        elif r[0] == "-" and second is not None and second.startswith("FY"):
-            year = leading_fy(second)
-            if platform == "-":
-                platform = default
-        if i > 0 and r[0] != "-" and r[0] not in sections:
-            out.append((r, platform, year))
-    bad = any(len(r) != 5 for r, _, _ in out)
-    if bad:
+    rows = [[cell or "-" for cell in row] for row in merge(grid_lines(table))]
+    heads = [(*row, "-")[:2] for row in rows]
+    platforms = {k: name for k, (name, _) in enumerate(heads) if name in sections}
+    years = {k: leading_fy(year) for k, (name, year) in enumerate(heads) if name in sections and year != "-"}
+    bare = {k: leading_fy(year) for k, (name, year) in enumerate(heads) if name == "-" and year.startswith("FY")}
+    if bare and min(bare) < min(platforms, default=len(rows)):
+        platforms[min(bare)] = default
+    years |= bare
+    sales = [(k, row) for k, row in enumerate(rows) if k and row[0] not in {"-", *sections}]
+    if any(len(row) != 5 for _, row in sales):
         return [], True
-    return [(*r, p, y, as_of, source) for r, p, y in out], False
+    return [(*row, latest(platforms, k, "-"), latest(years, k, "-"), as_of, source) for k, row in sales], False
 
 
 def extract(files: list[dict], pages: list[dict], headings: list[str], labels: list[str], sections: set[str],

@@ -33,15 +33,15 @@ def one(spark, expr, value, type_name="string"):
 @pytest.mark.parametrize(
     "name,want",
     [
-        ("240115_results.pdf", "2024-01-15"),
-        ("160430_results.pdf", "2016-04-30"),
+        ("220807_yields.pdf", "2022-08-07"),
+        ("000229_leap.pdf", "2000-02-29"),
         ("690101_a.pdf", "1969-01-01"),
         ("681231_a.pdf", "2068-12-31"),
         ("991301_a.pdf", None),
         ("210230_a.pdf", None),
-        ("2401.pdf", None),
-        ("_240115.pdf", None),
-        ("2024_01.pdf", None),
+        ("1902.pdf", None),
+        ("x190203.pdf", None),
+        ("1902 3.pdf", None),
     ],
 )
 def test_report_date_from_name(spark, name, want):
@@ -51,7 +51,7 @@ def test_report_date_from_name(spark, name, want):
 @pytest.mark.parametrize(
     "text,want",
     [
-        ("NNNNiiiinnnntttteeee", "Ninte"),
+        ("HHHHaaaarrrrbbbb", "Harb"),
         ("plain text", "plain text"),
         ("", ""),
         (None, ""),
@@ -67,13 +67,13 @@ def test_repair_glyphs(spark, text, want):
 
 @pytest.mark.parametrize(
     "text,want",
-    [("FY24", "FY24"), ("x FY24/Q2 y", "FY24"), ("FY3/2021 Results", "FY3/2021"), ("fy24", None), ("nothing", None)],
+    [("FY07", "FY07"), ("in FY19/H1 and FY20", "FY19"), ("(FY9/2018)", "FY9/2018"), ("Fy19 FY", None), ("", None)],
 )
 def test_fiscal_year_token(spark, text, want):
     assert one(spark, fiscal_year_token, text) == want
 
 
-@pytest.mark.parametrize("value,want", [("FY24", "FY24"), ("FY24/Q2 Results", "FY24"), ("FY3/2021 x", "FY3/2021"), ("some text", "some text")])
+@pytest.mark.parametrize("value,want", [("FY07", "FY07"), ("FY19/H1 so far", "FY19"), ("FY9/2018, final", "FY9/2018"), ("in FY19", "in FY19")])
 def test_leading_fiscal_year(spark, value, want):
     assert one(spark, leading_fiscal_year, value) == want
 
@@ -87,7 +87,7 @@ def test_is_figure(spark, token, want):
 
 @pytest.mark.parametrize(
     "figure,want",
-    [("1,250", 12_500_000), ("0", 0), ("-", 0), ("", 0), (None, 0), ("n/a", 0), ("1.99", 10_000), ("300,000", 3_000_000_000), ("0.40", 0)],
+    [("1,250", 12_500_000), ("0", 0), ("-", 0), ("", 0), (None, 0), ("n/a", 0), ("1.99", 10_000), ("300,000", 3_000_000_000), ("0.40", 0), ("0.9999999999999999999", 0), ("3.5000000000000000000001", 30_000)],
 )
 def test_figure_units(spark, figure, want):
     assert one(spark, figure_units, figure) == want
@@ -103,13 +103,13 @@ def test_normalize_fiscal_year(spark, label, want):
 @pytest.mark.parametrize(
     "raw,want",
     [
-        ("mario kart 8", "Mario Kart 8"),
-        ("mario’s", "Mario's"),
-        ("marioʼs", "Mario's"),
-        ("splatoon–3", "Splatoon3"),
-        ("mario/luigi", "Mario / Luigi"),
+        ("velvet compass 12", "Velvet Compass 12"),
+        ("miner’s", "Miner's"),
+        ("minerʼs", "Miner's"),
+        ("moss–7", "Moss7"),
+        ("salt/ember", "Salt / Ember"),
         ("a  /  b", "A / B"),
-        ("x-ray (wii) 3DS", "X-ray (wii) 3ds"),
+        ("re-entry (beta) 4XL", "Re-entry (beta) 4xl"),
         ("   ", ""),
         ("–", ""),
         ("tab\there nbsp", "Tab Here Nbsp"),
@@ -133,20 +133,20 @@ def test_strip_and_lines(spark):
     assert lines == ["a", "b", "c"]
 
 
-@pytest.mark.parametrize("text,want", [("2024-03-31", dt.date(2024, 3, 31)), ("2019/10/31", None), ("not-a-date", None), ("2021-02-30", None)])
+@pytest.mark.parametrize("text,want", [("2024-03-31", dt.date(2024, 3, 31)), ("2019/10/31", None), ("not-a-date", None), ("2021-02-30", None), ("+12345-01-01", None), ("2021-2-3", None)])
 def test_parse_iso_date(spark, text, want):
     assert one(spark, parse_iso_date, text) == want
 
 
 def test_sale_key_hashes_midnight_text_and_propagates_null(spark):
     df = spark.createDataFrame(
-        [("Mario", "Switch", dt.date(2024, 3, 31)), ("Mario", None, dt.date(2024, 3, 31))],
+        [("Moss", "Desk", dt.date(2024, 3, 31)), ("Moss", None, dt.date(2024, 3, 31))],
         "t string, p string, d date",
     )
     got = [r.k for r in df.select(sale_key(F.col("t"), F.col("p"), F.col("d")).alias("k")).collect()]
     import hashlib
 
-    assert got[0] == hashlib.md5("MarioSwitch2024-03-31 00:00:00".encode()).hexdigest()
+    assert got[0] == hashlib.md5("MossDesk2024-03-31 00:00:00".encode()).hexdigest()
     assert got[1] is None
     assert one(spark, key_date_text, dt.date(2024, 3, 31), "date") == "2024-03-31 00:00:00"
 

@@ -54,7 +54,7 @@ def test_step_outputs_match_model(spark, data_dir, which):
                 if data:
                     want_parsed[(source, i)] = (True, " ".join(t[:-4]), *t[-4:], None)
                 else:
-                    want_parsed[(source, i)] = (False, None, None, None, None, None, model.label_of(line, labels))
+                    want_parsed[(source, i)] = (False, None, None, None, None, None, model.platform_of(line, labels))
 
     got_lines = {(r.source, r.row_no): tuple(r.cells) for r in jobs.grid_cell_lines(spark, folder).collect()}
     got_merged = {(r.source, r.row_no): tuple(r.cells) for r in jobs.continuation_merge(spark, folder).collect()}

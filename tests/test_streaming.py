@@ -3,9 +3,12 @@
 from __future__ import annotations
 
 import tempfile
+from collections import Counter
 
+import pytest
 from pyspark.sql import functions as F
 
+from tallyforge import jobs
 from tallyforge.operators import bronze
 from tallyforge.schemas import BRONZE, LANDED, RAW_KEY
 from tallyforge.sources.layers import LayerStore
@@ -29,17 +32,18 @@ def test_bronze_stream_resumes_without_duplicate_keys(spark):
     inbox = tempfile.mkdtemp(prefix="landed-", dir="/tmp")
     _write_arrivals(spark, inbox, [[row("Old"), row("A"), row("A")], [row("A"), row("B")]], LANDED)
     checkpoint = f"{store.root}/_streams/t"
-    glob = "*.parquet"
-    first = bronze_stream.start_bronze_stream(spark, store, f"{inbox}/arrival-*", checkpoint, "t", glob)
-    first.awaitTermination()
-    _write_arrivals(spark, f"{inbox}/later", [[row("B"), row("C"), row(None)]], LANDED)
-    again = bronze_stream.start_bronze_stream(spark, store, f"{inbox}/*/arrival-*", checkpoint + "2", "t2", glob)
-    again.awaitTermination()
-    run = bronze_stream.StreamRun(store, "t")
-    keys = sorted((r.raw_title or "") for r in run.appended_keys().collect())
-    assert keys == ["A", "B"]
-    later = sorted((r.raw_title or "") for r in bronze_stream.StreamRun(store, "t2").appended_keys().collect())
-    assert later == ["", "C"]
+    start = lambda: bronze_stream.start_bronze_stream(spark, store, f"{inbox}/arrival-*", checkpoint, "t", max_files_per_trigger=1)
+    start().awaitTermination()
+    keys = lambda: sorted((r.raw_title or "") for r in bronze_stream.StreamRun(store, "t").appended_keys().collect())
+    assert keys() == ["A", "B"]
+    late = spark.createDataFrame([row("B"), row("C"), row(None)], LANDED)
+    late.coalesce(1).write.parquet(f"{inbox}/arrival-900")
+    start().awaitTermination()
+    assert keys() == ["", "A", "B", "C"]
+    # A new checkpoint counts its batches from 0 again and still appends what is new.
+    spark.createDataFrame([row("D")], LANDED).coalesce(1).write.parquet(f"{inbox}/arrival-901")
+    bronze_stream.start_bronze_stream(spark, store, f"{inbox}/arrival-*", checkpoint + "-new", "t").awaitTermination()
+    assert keys() == ["", "A", "B", "C", "D"]
     stored = store.read(bronze.BRONZE_TABLE, BRONZE)
     assert stored.groupBy(*RAW_KEY).count().where(F.col("count") > 2).count() == 0
 
@@ -75,3 +79,11 @@ def test_report_stream_equals_batch_append(spark, sf001):
     assert streamed == batch
     assert run.audit().count() == elt.extract_to_store(LayerStore.fresh(spark, "t-a"), inputs).audit.count()
 
+
+
+@pytest.mark.parametrize("name", ["streaming_bronze_append", "streaming_report_ingest"])
+def test_stream_jobs_read_tables_of_one_file_and_of_many(spark, odd_dir, tmp_path, name):
+    for table in ("landed_rows", "bronze_rows", "report_files", "report_pages", "report_headings", "platform_labels"):
+        spark.read.parquet(f"{odd_dir}/{table}.parquet").repartition(3).write.parquet(f"{tmp_path}/{table}.parquet")
+    one, many = (Counter(map(tuple, getattr(jobs, name)(spark, folder).collect())) for folder in (odd_dir, str(tmp_path)))
+    assert one == many and len(one) > 100
