@@ -58,21 +58,20 @@ def chosen_pages(dated_files: DataFrame, pages: DataFrame, profile: ReportProfil
     Columns: ``source, file_id, as_of, page_no, text, first_table, first_table_rows, layout``.
     Files without a valid date or without a qualifying page have no row.
 
-    One pass over the pages: each page is repaired once, and only a qualifying page
+    One pass over the pages: each page with a table is repaired once, and only a qualifying page
     carries its text and first table into ``min_by``; other pages contribute NULLs.
     Partial aggregation keeps at most one candidate per file and map task, so neither
     a file with very many pages nor the page text itself is shuffled in bulk. The
-    qualification is an aggregate argument rather than a filter, so the optimizer
+    heading test is an aggregate argument rather than a filter, so the optimizer
     cannot copy the repair expression into several pushed-down predicates.
     """
-    repaired = pages.select(
+    repaired = pages.where(F.size("tables") > 0).select(
         "file_id",
         "page_no",
         repair_glyphs(F.col("text")).alias("text"),
         F.get(F.col("tables"), 0).alias("first_table"),
-        F.coalesce(F.size("tables"), F.lit(0)).alias("table_count"),
     )
-    qualifies = profile.heading_id(F.col("text")).isNotNull() & (F.col("table_count") > 0)
+    qualifies = profile.heading_id(F.col("text")).isNotNull()
     candidates = repaired.select(
         "file_id",
         F.when(qualifies, F.col("page_no")).alias("_order"),
