@@ -138,10 +138,12 @@ def full_refresh(store: LayerStore, inputs: ReportInputs, permissive: bool = Tru
     """Discard every layer, load the whole folder as the new raw layer, rebuild silver and gold, run the gate.
 
     Returns the new raw layer (one ingest time, every extracted row, repeats included).
+    The old layers go only once the folder is extracted, so a run that cannot read it
+    leaves them as they were.
     """
+    extracted = extract_to_store(store, inputs, permissive=permissive)
     for table in (BRONZE_TABLE, SILVER_TABLE, DIM_GAME, DIM_PLATFORM, FCT_SALES):
         store.drop(table)
-    extracted = extract_to_store(store, inputs, permissive=permissive)
     result = replace_bronze(store, extracted.rows)
     rebuild_silver(store)
     publish_gold(store)
