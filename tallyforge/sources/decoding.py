@@ -1,94 +1,48 @@
-"""Decoding report documents into ordered pages, as a distributed job.
+"""Decoding report documents into ordered pages.
 
-Input is a binary document DataFrame such as ``spark.read.format("binaryFile")``
-yields (``path``, ``content``, optional ``file_id``). Each document is decoded on an
-executor by a pluggable decoder into rows ``(file_id, path, page_no, text, tables)``:
-page text with lines split by ``\\n`` and the tables detected on the page, each a list
-of rows of nullable, possibly multi-line cells. This is the only Python step of an
-extraction run; everything after it is built-in DataFrame work.
+A document is a UTF-8 JSON object whose ``pages`` lists its pages in order, as table
+detection tools hand them over::
 
-Two decoders ship:
+    {"pages": [{"text": str | null, "tables": [[[cell, ...], ...], ...]}, ...]}
 
-* ``PageJsonDecoder`` reads the engine's interchange format, a UTF-8 JSON object
-  ``{"pages": [{"text": str | null, "tables": [[[cell, ...], ...], ...]}, ...]}``.
-  Upstream tools that already detect tables can hand documents over in it.
-* ``PdfPlumberDecoder`` reads PDF files with pdfplumber when that library is
-  installed on the executors. It is not exercised by the test suite.
+Either field of a page may be missing. Other fields are ignored.
 """
 
 from __future__ import annotations
 
-import json
-from collections.abc import Iterator
-from dataclasses import dataclass
-
-import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, IntegerType, LongType, StringType, StructField, StructType
-
-from tallyforge.schemas import TABLE
 
-DECODED_PAGES = StructType(
-    [
-        StructField("file_id", LongType()),
-        StructField("path", StringType()),
-        StructField("page_no", IntegerType()),
-        StructField("text", StringType()),
-        StructField("tables", ArrayType(TABLE)),
-    ]
+_DOCUMENT = (
+    "document array<struct<pages: array<struct<text: string, tables: array<array<array<string>>>>>>>,"
+    " complete boolean, malformed string"
 )
 
 
-def _clean_table(table) -> list[list[str | None]]:
-    return [[None if c is None else str(c) for c in row] for row in (table or []) if row is not None]
-
-
-@dataclass(frozen=True)
-class PageJsonDecoder:
-    """Decodes the JSON page format described in the module docstring."""
-
-    def pages(self, content: bytes) -> list[tuple[str | None, list]]:
-        doc = json.loads(bytes(content).decode("utf-8"))
-        return [(p.get("text"), [_clean_table(t) for t in (p.get("tables") or [])]) for p in doc.get("pages", [])]
-
-
-@dataclass(frozen=True)
-class PdfPlumberDecoder:
-    """Decodes PDF bytes with pdfplumber (imported on the executor when first used)."""
+def decode_documents(documents: DataFrame) -> DataFrame:
+    """Pages of every document: ``file_id, path, page_no, text, tables, error``.
 
-    def pages(self, content: bytes) -> list[tuple[str | None, list]]:
-        import io
-
-        import pdfplumber
-
-        out = []
-        with pdfplumber.open(io.BytesIO(bytes(content))) as pdf:
-            for page in pdf.pages:
-                out.append((page.extract_text(), [_clean_table(t) for t in page.extract_tables()]))
-        return out
-
-
-def decode_documents(documents: DataFrame, decoder=PageJsonDecoder()) -> DataFrame:
-    """Pages of every document, numbered from 1 in document order.
-
-    A document that cannot be decoded yields no page, so one broken file does not
-    stop a run; the extraction audit then reports it as a file without a sales table.
+    ``documents`` holds ``path, content`` and, if known, ``file_id``, for example from
+    Spark's ``binaryFile`` source. Pages are numbered from 1. A document that is not one
+    whole JSON object with a list of pages, such as an empty or cut one, gives a single
+    row without a page, whose ``error`` says so. A readable document without pages gives
+    no row.
     """
-    cols = documents.columns
-    file_id = F.col("file_id").cast("bigint") if "file_id" in cols else F.lit(None).cast("bigint")
-    docs = documents.select(file_id.alias("file_id"), F.col("path"), F.col("content"))
-
-    def decode(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for batch in batches:
-            rows = []
-            for fid, path, content in zip(batch["file_id"], batch["path"], batch["content"]):
-                try:
-                    pages = decoder.pages(content)
-                except Exception:
-                    continue
-                for no, (text, tables) in enumerate(pages, start=1):
-                    rows.append((None if pd.isna(fid) else int(fid), path, no, text, tables))
-            yield pd.DataFrame(rows, columns=["file_id", "path", "page_no", "text", "tables"])
-
-    return docs.mapInPandas(decode, DECODED_PAGES)
+    file_id = F.col("file_id") if "file_id" in documents.columns else F.lit(None)
+    # What follows the object is only noticed inside a larger one.
+    content = F.when(F.expr("is_valid_utf8(cast(content as string))"), F.col("content").cast("string"))
+    whole = F.concat(F.lit('{"document":['), content, F.lit('],"complete":true}'))
+    parsed = F.from_json(whole, _DOCUMENT, {"columnNameOfCorruptRecord": "malformed"})
+    docs = documents.select(file_id.cast("bigint").alias("file_id"), "path", parsed.alias("read"))
+    one = F.col("read.malformed").isNull() & F.col("read.complete") & (F.size("read.document") == 1)
+    docs = docs.select("file_id", "path", F.when(one, F.get("read.document", F.lit(0))["pages"]).alias("pages"))
+    error = F.when(F.col("pages").isNull(), F.lit("unreadable document"))
+    rows = docs.select("file_id", "path", error.alias("error"), F.posexplode_outer("pages").alias("at", "page"))
+    return rows.where("at is not null or error is not null").select(
+        "file_id",
+        "path",
+        (F.col("at") + 1).alias("page_no"),
+        "page.text",
+        F.when(F.col("at").isNotNull(), F.coalesce("page.tables", F.array().cast("array<array<array<string>>>"))).alias("tables"),
+        "error",
+    )
