@@ -11,6 +11,8 @@ from tallyforge.operators import bronze, gold, quality, silver
 from tallyforge.plans import elt, incremental
 from tallyforge.schemas import BRONZE, LANDED, SILVER
 from tallyforge.sources.layers import LayerStore
+from tallyforge.sources.reports import UndatableReportError
+from tallyforge.sources.tables import TableFolder
 
 
 def landed(spark, *rows):
@@ -153,6 +155,17 @@ def test_full_refresh_replaces_layers(spark):
     assert store.read(bronze.BRONZE_TABLE, BRONZE).select("ingested_at").distinct().count() == 1
 
 
+def test_full_refresh_keeps_layers_when_extraction_fails(spark, sf001):
+    store = LayerStore.fresh(spark, "t-refused")
+    bronze.append_to_bronze(store, landed(spark, row("Old")))
+    tables = TableFolder(spark, sf001)
+    undated = tables.read("report_files").limit(1).withColumn("path", F.lit("/data/reports/inbox/notes.pdf"))
+    inputs = elt.ReportInputs(undated, tables.read("report_pages"), tables.profile())
+    with pytest.raises(UndatableReportError):
+        elt.full_refresh(store, inputs, permissive=False)
+    assert store.read(bronze.BRONZE_TABLE, BRONZE).count() == 1
+
+
 def test_reopened_store_sees_committed_tables(spark):
     store = LayerStore.fresh(spark, "t-reopen")
     bronze.append_to_bronze(store, landed(spark, row("A")), tag="batch-1")
