@@ -13,10 +13,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tallyforge.operators import aliases, bronze, gold, pages, quality, silver
+from tallyforge.operators import aliases, bronze, gold, landing, pages, quality, recovery, silver
 from tallyforge.operators.extract import explode_rows, extract_reports
 from tallyforge.operators.grid import positioned
-from tallyforge.plans import analytics, diagnostics, elt, incremental
+from tallyforge.plans import analytics, diagnostics, elt, incremental, publishing
 from tallyforge.schemas import RAW_COLUMNS, SILVER
 from tallyforge.sources import reports
 from tallyforge.sources.layers import LayerStore
@@ -192,6 +192,12 @@ def extraction_yield_by_layout(spark: SparkSession, folder: str) -> DataFrame:
     return diagnostics.extraction_yield_by_layout(_audit(spark, folder))
 
 
+def lost_rows_recovery(spark: SparkSession, folder: str) -> DataFrame:
+    """Sales rows that extraction loses on later pages, such as tables that go on after a page break."""
+    tf = _folder(spark, folder)
+    return recovery.lost_rows(reports.with_report_date(_listed(spark, folder)), tf.read("report_pages"), tf.profile())
+
+
 # ---- bronze ------------------------------------------------------------------------
 
 
@@ -258,6 +264,23 @@ def streaming_report_ingest(spark: SparkSession, folder: str) -> DataFrame:
     return run.appended_rows().select(*RAW_COLUMNS)
 
 
+def stream_ingest_audit(spark: SparkSession, folder: str) -> DataFrame:
+    """What each arriving report file yielded, in which micro-batch and at what ingest time."""
+    store = _store_with_bronze(spark, folder, "stream-audit")
+    tf = _folder(spark, folder)
+    return report_stream.run_report_stream(
+        spark, store, tf.path("report_files"), tf.read("report_pages"), tf.profile()
+    ).audit()
+
+
+def report_tables_landing(spark: SparkSession, folder: str) -> DataFrame:
+    """Every table of every report landed in the raw layer, whatever its header; one row for each cell."""
+    store = LayerStore.fresh(spark, "report-tables")
+    dated = reports.with_report_date(_listed(spark, folder))
+    landing.land_tables(store, landing.table_rows(dated, _folder(spark, folder).read("report_pages")))
+    return landing.landed_cells(store)
+
+
 # ---- silver ------------------------------------------------------------------------
 
 
@@ -307,6 +330,16 @@ def silver_incremental_merge(spark: SparkSession, folder: str) -> DataFrame:
     return store.read(silver.SILVER_TABLE, SILVER)
 
 
+def restated_reports_reload(spark: SparkSession, folder: str) -> DataFrame:
+    """Silver after whole reports, extracted anew, have taken the place of their stored rows."""
+    store = _store_with_bronze(spark, folder, "reports-reload")
+    bronze.reload_reports(store, _folder(spark, folder).read("landed_rows"))
+    elt.rebuild_silver(store)
+    elt.publish_gold(store)
+    elt.run_quality_gate(store, fail=False)
+    return store.read(silver.SILVER_TABLE, SILVER)
+
+
 # ---- gold and the quality gate -----------------------------------------------------
 
 
@@ -341,6 +374,13 @@ def quality_gate(spark: SparkSession, folder: str) -> DataFrame:
     return elt.run_quality_gate(store, fail=False)
 
 
+def validated_gold_publish(spark: SparkSession, folder: str) -> DataFrame:
+    """A star schema that passes all quality rules, with unusable and superseded facts in quarantine; the fact."""
+    store = _store_with_bronze(spark, folder, "validated-gold")
+    elt.rebuild_silver(store)
+    return publishing.publish_validated_gold(store)
+
+
 def uniqueness_violations(spark: SparkSession, folder: str) -> DataFrame:
     """Values that break the gold uniqueness rules, with their row counts."""
     return quality.uniqueness_violations(_gold(spark, folder))

@@ -103,6 +103,17 @@ def replace_bronze(store: LayerStore, batch: DataFrame, ingested_at: dt.datetime
     return AppendResult(rows, stamp_time, store.read_commit(store.last_commit(BRONZE_TABLE), BRONZE))
 
 
+def reload_reports(store: LayerStore, batch: DataFrame, ingested_at: dt.datetime | None = None) -> int:
+    """Put whole reports, extracted anew, in the place of all stored rows of the same sources.
+
+    Rows of other sources stay with their ingest times. Returns the rows of the new layer.
+    """
+    fresh = stamp(as_raw_batch(batch), ingested_at or run_time())
+    reloaded = batch.select(F.col("source").alias("_reloaded")).distinct()
+    kept = store.read(BRONZE_TABLE, BRONZE).join(reloaded, F.col("source").eqNullSafe(F.col("_reloaded")), "left_anti")
+    return store.replace(BRONZE_TABLE, kept.unionByName(fresh))
+
+
 def corrected_figures_ignored(landed: DataFrame, stored: DataFrame) -> DataFrame:
     """Landed rows blocked by a stored key although no stored row of that key has their figures."""
     figure_cols = list(RAW_COLUMNS[1:5])

@@ -13,6 +13,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tallyforge.functions.text import repair_glyphs
 from tallyforge.operators.grid import grid_stages
 from tallyforge.operators.pages import chosen_pages
 from tallyforge.operators.text_layout import text_stages
@@ -49,6 +50,12 @@ def explode_rows(df: DataFrame, rows_col: str) -> DataFrame:
     return df.select(F.inline_outer(rows_col)).where(F.col("source").isNotNull()).select(*RAW_COLUMNS)
 
 
+def read_text_pages(pages: DataFrame, profile: ReportProfile) -> DataFrame:
+    """Rows of text-layout sales pages ``source, text``; a source without a date in its name gives none."""
+    dated = with_report_date(pages.select("source", repair_glyphs(F.col("text")).alias("text"))).where("as_of is not null")
+    return explode_rows(text_stages(dated, "text", profile), "text_rows")
+
+
 @dataclass(frozen=True)
 class Extraction:
     """The result of extracting a report folder."""

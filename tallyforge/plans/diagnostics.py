@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from tallyforge.functions.dates import parse_iso_date, quarter_start, utc_date
 from tallyforge.profile import ReportProfile
+from tallyforge.schemas import RAW_COLUMNS
 
 # A report counts as late when it reached the raw layer more than this many days after its date.
 LATE_AFTER_DAYS = 30
@@ -78,3 +79,15 @@ def unknown_platform_labels(bronze: DataFrame, profile: ReportProfile) -> DataFr
         .groupBy("platform_label")
         .agg(F.count(F.lit(1)).alias("rows"), F.count_distinct("source").cast("bigint").alias("sources"))
     )
+
+
+def row_differences(expected: DataFrame, found: DataFrame) -> DataFrame:
+    """Distinct raw rows that two tables hold unequally often, NULL equal to NULL.
+
+    ``difference`` is 'missing' if ``expected`` has more copies and 'extra' if it has fewer;
+    ``copies`` says by how many.
+    """
+    counted = expected.select(*RAW_COLUMNS, F.lit(1).alias("n")).unionByName(found.select(*RAW_COLUMNS, F.lit(-1).alias("n")))
+    unequal = counted.groupBy(*RAW_COLUMNS).agg(F.sum("n").alias("n")).where("n != 0")
+    difference = F.when(F.col("n") > 0, "missing").otherwise("extra")
+    return unequal.select(*RAW_COLUMNS, difference.alias("difference"), F.abs("n").alias("copies"))

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql.types import (
     ArrayType,
+    BinaryType,
     BooleanType,
     DateType,
     IntegerType,
@@ -104,6 +105,14 @@ REPORT_PAGES = StructType(
         StructField("tables", ArrayType(TABLE)),
     ]
 )
+REPORT_DOCUMENTS = StructType(
+    [
+        StructField("document_id", LongType()),
+        StructField("path", StringType()),
+        StructField("modified_at", TimestampType()),
+        StructField("content", BinaryType()),
+    ]
+)
 LANDED = StructType(_strings(*RAW_COLUMNS))
 
 EXTRACTION_AUDIT = StructType(
@@ -112,12 +121,15 @@ EXTRACTION_AUDIT = StructType(
     + _strings("status")
 )
 
+STREAM_AUDIT = StructType([StructField("batch_id", LongType()), StructField("ingested_at", TimestampType()), *EXTRACTION_AUDIT])
+
 # Schemas of the tables a catalog folder holds, by table name.
 CATALOG = {
     "platform_labels": PLATFORM_LABELS,
     "report_headings": REPORT_HEADINGS,
     "report_files": REPORT_FILES,
     "report_pages": REPORT_PAGES,
+    "report_documents": REPORT_DOCUMENTS,
     "bronze_rows": BRONZE,
     "landed_rows": LANDED,
 }

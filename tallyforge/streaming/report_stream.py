@@ -16,11 +16,12 @@ from __future__ import annotations
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from tallyforge.operators.bronze import append_to_bronze
+from tallyforge.operators.bronze import append_to_bronze, run_time
 from tallyforge.operators.extract import Extraction, extract_reports
 from tallyforge.profile import ReportProfile
-from tallyforge.schemas import EXTRACTION_AUDIT, REPORT_FILES
+from tallyforge.schemas import REPORT_FILES, STREAM_AUDIT
 from tallyforge.sources.layers import LayerStore
 from tallyforge.sources.reports import DEFAULT_INBOX
 from tallyforge.streaming.bronze_stream import StreamRun, batch_tag, parquet_stream
@@ -34,7 +35,8 @@ class ReportStreamRun(StreamRun):
         return self.appended()
 
     def audit(self) -> DataFrame:
-        return self.store.read(STREAM_AUDIT_TABLE, EXTRACTION_AUDIT)
+        """What each listed file yielded, with its micro-batch and that batch's ingest time."""
+        return self.store.read(STREAM_AUDIT_TABLE, STREAM_AUDIT)
 
 
 def report_batch_ingester(store: LayerStore, pages: DataFrame, profile: ReportProfile, name: str, inbox: str):
@@ -49,9 +51,11 @@ def report_batch_ingester(store: LayerStore, pages: DataFrame, profile: ReportPr
         staging = f"{name}_extraction"
         store.replace(staging, ex.per_file.select("source", "file_id", "as_of", "page_no", "layout", "bad_width", "rows"))
         done = Extraction(ex.dated, store.spark.read.parquet(store.last_commit(staging).path))
+        now = run_time()
         if not store.has_tag(f"{tag}:audit"):
-            store.append(STREAM_AUDIT_TABLE, done.audit(), tag=f"{tag}:audit")
-        append_to_bronze(store, done.rows(), tag=tag)
+            batch = [F.lit(batch_id).cast("bigint").alias("batch_id"), F.lit(now).cast("timestamp").alias("ingested_at")]
+            store.append(STREAM_AUDIT_TABLE, done.audit().select(*batch, "*"), tag=f"{tag}:audit")
+        append_to_bronze(store, done.rows(), ingested_at=now, tag=tag)
 
     return ingest
 
