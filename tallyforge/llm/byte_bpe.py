@@ -151,3 +151,19 @@ def decoded(ids: Column, rank_file: str) -> Column:
         return pa.array(texts, pa.string())
 
     return F.arrow_udf(run, "string")(ids)
+
+
+def round_trip(text: Column, rank_file: str) -> Column:
+    """``ids`` of a whole text and ``decoded``, the text read back from them, in one call.
+
+    Spark would run a call of :func:`encoded` again for each call of :func:`decoded` on it.
+    """
+
+    def run(texts: pa.Array) -> pa.Array:
+        codec = _codec(rank_file)
+        ids = [codec.encode(t.as_py() or "") for t in texts]
+        back = pa.array(("".join(codec.decode(i)) for i in ids), pa.string())
+        ids = pa.array([np.array(i, np.int32) for i in ids], pa.list_(pa.int32()))
+        return pa.StructArray.from_arrays([ids, back], ["ids", "decoded"])
+
+    return F.arrow_udf(run, "struct<ids: array<int>, decoded: string>")(text)

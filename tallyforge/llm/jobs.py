@@ -46,13 +46,12 @@ def near_duplicate_documents(spark: SparkSession, folder: str) -> DataFrame:
 
 def token_round_trip(spark: SparkSession, folder: str) -> DataFrame:
     """Every text encoded into byte-level BPE tokens and decoded again: token count and digests of ids and text."""
-    path = rank_file()
-    ids = _table(spark, folder, "documents").select("doc_id", byte_bpe.encoded(F.col("text"), path).alias("ids"))
-    return ids.select(
+    found = _table(spark, folder, "documents").select("doc_id", byte_bpe.round_trip(F.col("text"), rank_file()).alias("found"))
+    return found.select(
         "doc_id",
-        F.size("ids").cast("bigint").alias("n_tokens"),
-        F.sha2(F.array_join(F.col("ids").cast("array<string>"), " "), 256).alias("ids_sha256"),
-        F.sha2(byte_bpe.decoded(F.col("ids"), path), 256).alias("decoded_sha256"),
+        F.size("found.ids").cast("bigint").alias("n_tokens"),
+        F.sha2(F.array_join(F.col("found.ids").cast("array<string>"), " "), 256).alias("ids_sha256"),
+        F.sha2("found.decoded", 256).alias("decoded_sha256"),
     )
 
 
