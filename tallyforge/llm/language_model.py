@@ -5,14 +5,15 @@ often it occurs at all, and one over the number of known words. How frequent the
 is decides the mixture. Expectation-maximisation learns the mixtures on the training counts
 themselves, each event being deleted from the counts that predict it.
 
-Frequent words and pairs come to every task as tables whose size their least relative
-frequency limits. All other words meet in ranges of their hash, so the counts in use grow
+Every pair of words has its exact counts, however rare it is. Frequent pairs come to every
+task as a table whose size their least relative frequency limits, so no common pair piles up
+in one task. All other pairs meet their counts in ranges of hashes, so the counts in use grow
 with the collection and no task holds them all.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 from dataclasses import dataclass, replace
 
 import numpy as np
@@ -28,28 +29,32 @@ WORD_SHARE, PAIR_SHARE = 2.0**-17, 2.0**-22
 FREQUENCY_BUCKETS = 24
 PASSES = 50
 END = np.uint64(0)
-WORD, PAIR = 0, 1
-COUNTED = "kind bigint, bucket bigint, keys binary, counts binary"
+SPREAD = np.uint64(0x9E3779B97F4A7C15)
+SUM, PAIR = 0, 1
 SUMS = ("n_tokens", "n_known", "base", "score")
-TOTALS = "kind bigint, bucket bigint, keys binary, counts binary, sizes binary, types binary"
+COUNTED = "bucket bigint, keys binary, seen binary, counts binary"
+TOTALS = "keys binary, seen binary, counts binary, all_seen bigint, sizes binary, types binary"
+PAIRS = "bucket bigint, before binary, after binary, seen binary, counts binary"
+PAIRS_AFTER = f"{PAIRS}, context binary"
+PAIR_TOTALS = "bucket bigint, keys binary, seen binary, counts binary, context binary, word binary"
 SUMMED = "bucket bigint, ids binary, " + ", ".join(f"{name} binary" for name in SUMS)
-DEALT = f"kind bigint, keys binary, left binary, training binary, {SUMMED}"
+DEALT = f"kind bigint, events binary, {SUMMED}"
 # Ratios of estimates are told apart in steps of a fifth of a doubling.
 RATIO_STEPS, NO_PAIR = 5, -256
 
 
-def _totals(keys: np.ndarray, counts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+def _totals(keys: np.ndarray, *counts: np.ndarray) -> list[np.ndarray]:
     order = np.argsort(keys, kind="stable")
     at = runs(keys[order])
-    return keys[order][at], np.add.reduceat(counts[order], at) if len(at) else counts
+    return [keys[order][at], *(np.add.reduceat(c[order], at) if len(at) else c for c in counts)]
 
 
-def _look_up(table: tuple[np.ndarray, np.ndarray], keys: np.ndarray) -> np.ndarray:
-    known, counts = table
+def _places(known: np.ndarray, keys: np.ndarray) -> np.ndarray:
+    """Where each key stands among the known ones, which are in order; -1 if it is not there."""
     if not len(known):
-        return np.zeros(len(keys), np.int64)
+        return np.full(len(keys), -1)
     at = np.minimum(np.searchsorted(known, keys), len(known) - 1)
-    return np.where(known[at] == keys, counts[at], 0)
+    return np.where(known[at] == keys, at, -1)
 
 
 def _mixture(estimates: np.ndarray, events: np.ndarray) -> np.ndarray:
@@ -61,6 +66,46 @@ def _mixture(estimates: np.ndarray, events: np.ndarray) -> np.ndarray:
     return weights
 
 
+@dataclass(frozen=True)
+class Frequent:
+    """Words that are frequent in all texts: their hashes, their ranks from 1, and by rank their counts in those for training.
+
+    A word's code is its rank, which packs well, or the hash of a rare word.
+    """
+
+    keys: np.ndarray
+    ranks: np.ndarray
+    counts: np.ndarray
+
+    @classmethod
+    def of(cls, keys: np.ndarray, counts: np.ndarray) -> Frequent:
+        order = np.argsort(-counts)
+        ranks = np.empty(len(keys), np.uint64)
+        ranks[order] = np.arange(1, len(keys) + 1)
+        return cls(keys, ranks, counts[order])
+
+    def codes(self, words: np.ndarray) -> np.ndarray:
+        at = _places(self.keys, words)
+        out = words.copy()
+        out[at >= 0] = self.ranks[at[at >= 0]]
+        return out
+
+    def rare(self, codes: np.ndarray) -> np.ndarray:
+        return (codes == END) | (codes > len(self.keys))
+
+    def deal_by(self, codes: np.ndarray, pairs: np.ndarray) -> np.ndarray:
+        """What to deal pairs by: one of their words if it is rare, so that all its pairs meet, else the pair."""
+        return np.where(self.rare(codes), mix(codes), pairs)
+
+    def count(self, codes: np.ndarray, counts: np.ndarray) -> np.ndarray:
+        """How often each pair's word occurs, from the table or as the sum of its pairs, which are all here."""
+        rare, out = self.rare(codes), np.zeros(len(codes), np.int64)
+        out[~rare] = self.counts[codes[~rare].astype(np.int64) - 1]
+        _, own = np.unique(codes[rare], return_inverse=True)
+        out[rare] = np.bincount(own, counts[rare])[own]
+        return out
+
+
 @dataclass(frozen=True)
 class Model:
     """``counted``: weight of a word's own frequency against the uniform estimate; ``follows``: weight of the pair estimate by bucket."""
@@ -69,8 +114,6 @@ class Model:
     types: int
     counted: float
     follows: np.ndarray
-    words: tuple[np.ndarray, np.ndarray]
-    pairs: tuple[np.ndarray, np.ndarray]
 
     def base(self, counts: np.ndarray) -> np.ndarray:
         return np.log10((counts + 1) / (self.tokens + self.types + 1))
@@ -78,94 +121,158 @@ class Model:
     def alone(self, counts: np.ndarray) -> np.ndarray:
         return self.counted * counts / max(self.tokens, 1) + (1 - self.counted) / (self.types + 1)
 
+    def sums(self, pairs: np.ndarray, context: np.ndarray, words: np.ndarray) -> list[np.ndarray]:
+        """What a word adds to each of a text's sums, by the counts of its pair, the word before and itself."""
+        follows = np.where(context > 0, self.follows[_bucket(context)], 0)
+        score = np.log10(follows * pairs / np.maximum(context, 1) + (1 - follows) * self.alone(words))
+        return [np.ones(len(words)), (words > 0).astype(np.float64), self.base(words), score]
+
 
 def _bucket(counts: np.ndarray) -> np.ndarray:
     return np.minimum(np.log2(counts + 1).astype(np.int64), FREQUENCY_BUCKETS - 1)
 
 
-def _tokens(words: Words) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """All words and an end after each text's last one: their hashes, those of the words before, and their rows."""
+def _tokens(words: Words) -> tuple[np.ndarray, np.ndarray]:
+    """All words and an end after each text's last one: their hashes and their rows."""
     last = words.first[1:]
-    tokens = np.insert(words.hashes(), last, END)
-    return tokens, np.concatenate([[END], tokens[:-1]]), np.insert(words.owner, last, np.arange(len(last)))
-
+    return np.insert(words.hashes(), last, END), np.insert(words.owner, last, np.arange(len(last)))
 
-def _pair(before: np.ndarray, after: np.ndarray) -> np.ndarray:
-    return mix(before * np.uint64(3) + after + np.uint64(1))
 
+def _before(codes: np.ndarray) -> np.ndarray:
+    """The code before each one; a text begins after the end of another, and the first after that of the last."""
+    return np.roll(codes, 1)
 
-def _count(buckets: int):
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for _, texts in slices(batch.column(0)):
-                tokens, before, _ = _tokens(Words.of(texts))
-                keys, counts = np.unique(tokens, return_counts=True)
-                for r in deal(mix(keys), buckets, keys=keys, counts=counts):
-                    yield _row(COUNTED, kind=WORD, **r)
-                keys, counts = np.unique(_pair(before, tokens), return_counts=True)
-                for r in deal(keys, buckets, keys=keys, counts=counts):
-                    yield _row(COUNTED, kind=PAIR, **r)
 
-    return run
+def _pair(before: np.ndarray, after: np.ndarray) -> np.ndarray:
+    return mix(before * SPREAD + after)
 
 
-def _row(schema: str, **values) -> pa.RecordBatch:
+def _rows(schema: str, rows: Iterable[dict], **same) -> pa.RecordBatch:
     kinds = {"bigint": pa.int64(), "binary": pa.binary()}
     fields = [(name, kinds[kind]) for name, kind in (field.split() for field in schema.split(", "))]
-    return pa.RecordBatch.from_pylist([values], pa.schema(fields))
+    return pa.RecordBatch.from_pylist([same | row for row in rows], pa.schema(fields))
 
 
 def _unpacked(rows: pa.Table, **kinds: str) -> list[np.ndarray]:
-    return [np.concatenate([np.zeros(0, kind), *(unpack(x.as_py(), kind) for x in rows[name])]) for name, kind in kinds.items()]
+    return [np.concatenate([np.zeros(0, kind), *(unpack(x, kind) for x in rows[name].to_pylist() if x is not None)]) for name, kind in kinds.items()]
+
+
+def _tally(keys: np.ndarray, training: np.ndarray) -> tuple[np.ndarray, dict]:
+    """A place of each different key, and how often it occurs in all texts and in those for training."""
+    order = np.argsort(keys)
+    at = runs(keys[order])
+    return order[at], {"seen": np.diff(at, append=len(keys)), "counts": np.add.reduceat(training[order].astype(np.int64), at)}
+
+
+def _count_words(buckets: int):
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            training = batch.column(2).to_numpy(zero_copy_only=False)
+            for row, texts in slices(batch.column(1)):
+                tokens, owner = _tokens(Words.of(texts))
+                at, counts = _tally(tokens, training[row + owner])
+                yield _rows(COUNTED, deal(mix(tokens[at]), buckets, keys=tokens[at], **counts))
+
+    return run
 
 
 def _add_up(rows: pa.Table) -> pa.Table:
-    """Totals of one range of keys, and how many keys have each count."""
-    keys, counts = _totals(*_unpacked(rows, keys="u8", counts="i8"))
-    sizes, types = np.unique(counts, return_counts=True)
-    packed = {"keys": keys, "counts": counts, "sizes": sizes, "types": types}
-    kind, bucket = rows["kind"][0].as_py(), rows["bucket"][0].as_py()
-    return pa.Table.from_batches([_row(TOTALS, kind=kind, bucket=bucket, **{k: pack(v) for k, v in packed.items()})])
+    """Totals of one range of words, and how many words have each count."""
+    keys, seen, counts = _totals(*_unpacked(rows, keys="u8", seen="i8", counts="i8"))
+    sizes, types = np.unique(counts[counts > 0], return_counts=True)
+    packed = {"keys": keys, "seen": seen, "counts": counts, "sizes": sizes, "types": types}
+    return pa.Table.from_batches([_rows(TOTALS, [{k: pack(v) for k, v in packed.items()}], all_seen=int(seen.sum()))])
 
 
-def _at_least(least: float):
+def _collected(rows: DataFrame, least: float, **kinds: str) -> list[np.ndarray]:
+    """Columns of all keys that are seen at least so often, in the order of the keys."""
+    schema = ", ".join(f"{name} binary" for name in kinds)
+
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for row in batch.to_pylist():
-                keys, counts = unpack(row["keys"], "u8"), unpack(row["counts"], "i8")
-                yield _row("keys binary, counts binary", keys=pack(keys[counts >= least]), counts=pack(counts[counts >= least]))
+                often = unpack(row["seen"], "i8") >= least
+                yield _rows(schema, [{name: pack(unpack(row[name], kind)[often]) for name, kind in kinds.items()}])
+
+    found = rows.mapInArrow(run, schema).collect()
+    columns = [np.concatenate([np.zeros(0, kind), *(unpack(bytes(r[name]), kind) for r in found)]) for name, kind in kinds.items()]
+    order = np.argsort(columns[0])
+    return [c[order] for c in columns]
+
+
+def _count_pairs(shared, buckets: int):
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            training = batch.column(2).to_numpy(zero_copy_only=False)
+            for row, texts in slices(batch.column(1)):
+                tokens, owner = _tokens(Words.of(texts))
+                after = shared.value.codes(tokens)
+                before = _before(after)
+                keys = _pair(before, after)
+                at, counts = _tally(keys, training[row + owner])
+                by = shared.value.deal_by(before[at], keys[at])
+                yield _rows(PAIRS, deal(by, buckets, before=before[at], after=after[at], **counts))
 
     return run
 
 
-def learn(texts: DataFrame) -> Model:
-    """Count all words and pairs of words of the column ``text`` and fit the mixtures."""
-    dealt = texts.select("text").mapInArrow(_count(bucket_count(texts.sparkSession)), COUNTED)
-    totals = stored(dealt.groupBy("kind", "bucket").applyInArrow(_add_up, TOTALS), "word-counts")
+def _count_context(shared, buckets: int):
+    """Totals of pairs and of the words before, dealt out again by the words after."""
+
+    def run(rows: pa.Table) -> pa.Table:
+        before, after, seen, counts = _unpacked(rows, before="u8", after="u8", seen="i8", counts="i8")
+        keys = _pair(before, after)
+        order = np.argsort(keys, kind="stable")
+        at = order[runs(keys[order])]
+        keys, seen, counts = _totals(keys, seen, counts)
+        before, after = before[at], after[at]
+        by, context = shared.value.deal_by(after, keys), shared.value.count(before, counts)
+        dealt = deal(by, buckets, before=before, after=after, seen=seen, counts=counts, context=context)
+        return pa.Table.from_batches([_rows(PAIRS_AFTER, dealt)])
 
-    sizes = totals.where(F.col("kind") == WORD).select("sizes", "types").collect()
-    sizes = _totals(*(np.concatenate([np.zeros(0, "i8"), *(unpack(bytes(r[c]), "i8") for r in sizes)]) for c in ("sizes", "types")))
-    tokens, types = int((sizes[0] * sizes[1]).sum()), int(sizes[1].sum())
+    return run
 
-    def table(kind: int, share: float) -> tuple[np.ndarray, np.ndarray]:
-        rows = totals.where(F.col("kind") == kind).select("keys", "counts")
-        rows = rows.mapInArrow(_at_least(share * tokens), "keys binary, counts binary").collect()
-        return _totals(*(np.concatenate([np.zeros(0, t), *(unpack(bytes(r[c]), t) for r in rows)]) for c, t in (("keys", "u8"), ("counts", "i8"))))
 
+def _count_after(shared):
+    def run(rows: pa.Table) -> pa.Table:
+        before, after, seen, counts, context = _unpacked(rows, before="u8", after="u8", seen="i8", counts="i8", context="i8")
+        packed = {"keys": _pair(before, after), "seen": seen, "counts": counts, "context": context, "word": shared.value.count(after, counts)}
+        return pa.Table.from_batches([_rows(PAIR_TOTALS, [{k: pack(v) for k, v in packed.items()}], bucket=rows["bucket"][0].as_py())])
+
+    return run
+
+
+def learn(texts: DataFrame) -> tuple[Model, Frequent, DataFrame, float]:
+    """Count all words and pairs of words of ``id, text, training`` and fit the mixtures.
+
+    Returns the model, the frequent words, the counts of all pairs, and how often a frequent
+    pair is seen at least. Pairs that occur only outside the training texts have a count of 0.
+    """
+    spark = texts.sparkSession
+    buckets = bucket_count(spark)
+    words = stored(texts.mapInArrow(_count_words(buckets), COUNTED).groupBy("bucket").applyInArrow(_add_up, TOTALS), "word-counts")
+
+    found = words.select("all_seen", "sizes", "types").collect()
+    sizes, types = _totals(*(np.concatenate([np.zeros(0, "i8"), *(unpack(bytes(r[c]), "i8") for r in found)]) for c in ("sizes", "types")))
+    tokens, n_types, seen = int((sizes * types).sum()), int(types.sum()), sum(r.all_seen for r in found)
     # A word that occurs n times is predicted n times from n - 1 others.
-    deleted = np.stack([(sizes[0] - 1) / max(tokens - 1, 1), np.full(len(sizes[0]), 1 / (types + 1))], axis=1)
-    model = Model(tokens, types, float(_mixture(deleted, sizes[0] * sizes[1])[0]), np.zeros(FREQUENCY_BUCKETS), table(WORD, WORD_SHARE), table(PAIR, PAIR_SHARE))
-    return replace(model, follows=_pair_weights(texts, model))
+    deleted = np.stack([(sizes - 1) / max(tokens - 1, 1), np.full(len(sizes), 1 / (n_types + 1))], axis=1)
+    model = Model(tokens, n_types, float(_mixture(deleted, sizes * types)[0]), np.zeros(FREQUENCY_BUCKETS))
+
+    frequent = Frequent.of(*_collected(words, WORD_SHARE * seen, keys="u8", counts="i8"))
+    shared = spark.sparkContext.broadcast(frequent)
+    pairs = texts.mapInArrow(_count_pairs(shared, buckets), PAIRS).groupBy("bucket").applyInArrow(_count_context(shared, buckets), PAIRS_AFTER)
+    pairs = stored(pairs.groupBy("bucket").applyInArrow(_count_after(shared), PAIR_TOTALS), "pair-counts")
+    return replace(model, follows=_pair_weights(pairs, model)), frequent, pairs, PAIR_SHARE * seen
 
 
-def _pair_weights(texts: DataFrame, model: Model) -> np.ndarray:
+def _pair_weights(pairs: DataFrame, model: Model) -> np.ndarray:
     """Weight of the pair estimate after words of each frequency bucket.
 
     Events are summed up by bucket and by the ratio of the two estimates, on a logarithmic
     scale, which is all that their mixture depends on.
     """
-    shared = texts.sparkSession.sparkContext.broadcast(model)
-    rows = texts.select("text").mapInArrow(_pair_events(shared), "bucket bigint, ratio bigint, events bigint")
+    rows = pairs.mapInArrow(_pair_events(model), "bucket bigint, ratio bigint, events bigint")
     rows = rows.groupBy("bucket", "ratio").agg(F.sum("events").alias("events")).toPandas()
     out = np.zeros(FREQUENCY_BUCKETS)
     for bucket, own in rows.groupby("bucket"):
@@ -174,31 +281,18 @@ def _pair_weights(texts: DataFrame, model: Model) -> np.ndarray:
     return out
 
 
-def _estimates(model: Model, tokens: np.ndarray, before: np.ndarray, deleted: int = 0) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Of each token: its count if it is frequent, the count of the word before, and its share after that word."""
-    keys, at = np.unique(tokens, return_inverse=True)
-    counts = _look_up(model.words, keys)[at]
-    context = np.concatenate([[0], counts[:-1]])
-    context[before == END] = _look_up(model.words, np.array([END]))[0]
-    pairs = np.zeros(len(tokens), np.int64)
-    known = (counts > 0) & (context > 0)
-    keys, at = np.unique(_pair(before[known], tokens[known]), return_inverse=True)
-    pairs[known] = _look_up(model.pairs, keys)[at]
-    return counts, context, np.maximum(pairs - deleted, 0) / np.maximum(context - deleted, 1)
-
-
-def _pair_events(shared):
+def _pair_events(model: Model):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        model, events = shared.value, np.zeros((FREQUENCY_BUCKETS, 2 * -NO_PAIR), np.int64)
+        events = np.zeros((FREQUENCY_BUCKETS, 2 * -NO_PAIR), np.int64)
         for batch in batches:
-            for _, texts in slices(batch.column(0)):
-                tokens, before, _ = _tokens(Words.of(texts))
-                counts, context, share = _estimates(model, tokens, before, 1)
-                ratio = np.full(len(tokens), NO_PAIR)
-                some = share > 0
-                ratio[some] = np.clip(np.round(RATIO_STEPS * np.log2(share[some] / model.alone(counts[some]))), NO_PAIR + 1, -NO_PAIR - 1)
+            for row in batch.to_pylist():
+                counts, context, word = (unpack(row[name], "i8") for name in ("counts", "context", "word"))
+                ratio = np.full(len(counts), NO_PAIR)
+                some = counts > 1
+                share = (counts[some] - 1) / (context[some] - 1)
+                ratio[some] = np.clip(np.round(RATIO_STEPS * np.log2(share / model.alone(word[some] - 1))), NO_PAIR + 1, -NO_PAIR - 1)
                 cell = _bucket(context) * events.shape[1] + ratio - NO_PAIR
-                events += np.bincount(cell[context > 0], minlength=events.size).reshape(events.shape)
+                events += np.bincount(cell, counts, events.size).astype(np.int64).reshape(events.shape)
         bucket, ratio = np.nonzero(events)
         yield pa.RecordBatch.from_pydict({"bucket": bucket, "ratio": ratio + NO_PAIR, "events": events[bucket, ratio]})
 
@@ -206,57 +300,47 @@ def _pair_events(shared):
 
 
 def _score_frequent(shared, buckets: int):
-    """Sums over each text's frequent words, and its other words dealt out by their hash."""
+    """Sums over each text's frequent pairs, and its other pairs dealt out to where their counts are."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        model = shared.value
+        frequent, known, table = shared.value
         for batch in batches:
             ids = batch.column(0).to_numpy(zero_copy_only=False)
-            training = batch.column(2).to_numpy(zero_copy_only=False).astype(bool)
             for row, texts in slices(batch.column(1)):
-                tokens, before, owner = _tokens(Words.of(texts))
-                counts, context, share = _estimates(model, tokens, before)
-                follows = np.where(context > 0, model.follows[_bucket(context)], 0)
-                score = np.log10(follows * share + (1 - follows) * model.alone(counts))
-                rare, one = counts == 0, np.ones(len(tokens))
-                sums = [one, *(np.where(rare, 0, v) for v in (one, model.base(counts), score))]
-                sums = [np.bincount(owner, v, texts.rows) for v in sums]
+                tokens, owner = _tokens(Words.of(texts))
+                codes = frequent.codes(tokens)
+                pairs = _pair(_before(codes), codes)
+                at = _places(known, pairs)
+                rare = at < 0
+                sums = [np.bincount(owner[~rare], v[at[~rare]], texts.rows) for v in table]
                 own = ids[row : row + texts.rows]
                 # Texts are summed up in fewer, larger groups than words are counted in.
-                for r in deal(mix(own.view(np.uint64)), buckets // 4, ids=own, **dict(zip(SUMS, sums))):
-                    yield _row(DEALT, kind=PAIR, **r)
-                left = np.log10(1 - follows[rare]).astype(np.float32)
-                for r in deal(mix(tokens[rare]), buckets, keys=tokens[rare], ids=own[owner[rare]], left=left, training=training[row + owner[rare]]):
-                    yield _row(DEALT, kind=WORD, **r)
+                yield _rows(DEALT, deal(mix(own.view(np.uint64)), buckets // 4, ids=own, **dict(zip(SUMS, sums))), kind=SUM)
+                left = pairs[rare]
+                yield _rows(DEALT, deal(frequent.deal_by(codes[rare], left), buckets, events=left, ids=own[owner[rare]]), kind=PAIR)
 
     return run
 
 
-def _score_rare(shared, buckets: int):
-    """Count and score all words of one range of hashes; sums of frequent words pass through."""
+def _score_rare(model: Model, buckets: int):
+    """Score all rare pairs of one range by their counts; sums of frequent pairs pass through."""
 
     def run(rows: pa.Table) -> pa.Table:
-        if rows["kind"][0].as_py() == PAIR:
+        if rows["kind"][0].as_py() == SUM:
             return rows.select(["bucket", "ids", *SUMS])
-        model = shared.value
-        keys, ids, left, training = _unpacked(rows, keys="u8", ids="i8", left="f4", training="?")
-        counts = _look_up(_totals(keys[training], np.ones(training.sum(), np.int64)), keys)
-        order = np.argsort(ids, kind="stable")
-        at = runs(ids[order])
-        sums = [np.zeros(len(keys)), counts > 0, model.base(counts), np.log10(model.alone(counts)) + left]
-        sums = [np.add.reduceat(v[order].astype(np.float64), at) for v in sums]
-        found = ids[order][at]
-        answers = deal(mix(found.view(np.uint64)), buckets // 4, ids=found, **dict(zip(SUMS, sums)))
-        return pa.Table.from_batches([_row(SUMMED, **r) for r in answers])
+        keys, counts, context, word = _unpacked(rows, keys="u8", counts="i8", context="i8", word="i8")
+        events, ids = _unpacked(rows, events="u8", ids="i8")
+        by_key, order = np.argsort(keys), np.argsort(ids, kind="stable")
+        at = by_key[np.searchsorted(keys[by_key], events[order])] if len(events) else np.zeros(0, np.int64)
+        found, *sums = _totals(ids[order], *(v[at] for v in model.sums(counts, context, word)))
+        return pa.Table.from_batches([_rows(SUMMED, deal(mix(found.view(np.uint64)), buckets // 4, ids=found, **dict(zip(SUMS, sums))))])
 
     return run
 
 
 def _by_text(rows: pa.Table) -> pa.Table:
-    ids, *sums = _unpacked(rows, ids="i8", **dict.fromkeys(SUMS, "f8"))
-    order = np.argsort(ids, kind="stable")
-    at = runs(ids[order])
-    return pa.table({"id": ids[order][at], **{name: np.add.reduceat(v[order], at) for name, v in zip(SUMS, sums)}})
+    ids, *sums = _totals(*_unpacked(rows, ids="i8", **dict.fromkeys(SUMS, "f8")))
+    return pa.table({"id": ids, **dict(zip(SUMS, sums))})
 
 
 def scores(texts: DataFrame, id_column: str = "doc_id", text_column: str = "text", training_column: str = "training") -> DataFrame:
@@ -272,10 +356,12 @@ def scores(texts: DataFrame, id_column: str = "doc_id", text_column: str = "text
     none = -(2**63)
     key = F.coalesce(F.col(id_column).cast("bigint"), F.lit(none))
     rows = texts.select(key.alias("id"), lower.alias("text"), F.coalesce(F.col(training_column), F.lit(False)).alias("training"))
-    model = learn(rows.where("training"))
-    shared, buckets = spark.sparkContext.broadcast(model), bucket_count(spark)
+    model, frequent, pairs, often = learn(rows)
+    known, *counts = _collected(pairs, often, keys="u8", counts="i8", context="i8", word="i8")
+    shared, buckets = spark.sparkContext.broadcast((frequent, known, model.sums(*counts))), bucket_count(spark)
     dealt = rows.mapInArrow(_score_frequent(shared, buckets), DEALT)
-    dealt = dealt.groupBy("kind", "bucket").applyInArrow(_score_rare(shared, buckets), SUMMED)
+    dealt = dealt.unionByName(pairs.drop("seen").withColumn("kind", F.lit(PAIR).cast("bigint")), allowMissingColumns=True)
+    dealt = dealt.groupBy("kind", "bucket").applyInArrow(_score_rare(model, buckets), SUMMED)
     found = dealt.groupBy("bucket").applyInArrow(_by_text, "id bigint, " + ", ".join(f"{name} double" for name in SUMS))
     return found.select(
         F.nullif("id", F.lit(none)).alias("id"),

@@ -40,6 +40,30 @@ def test_base_equals_plain_counting_and_model_is_better(make_documents, odd_rows
     assert sum(r.score for r in held_out) > sum(r.base_score for r in held_out)
 
 
+@pytest.mark.parametrize("word_share, pair_share", [(2.0**-17, 2.0**-22), (2.0**-17, 2), (0.02, 0.001), (2, 2)])
+def test_every_pair_counts_however_rare_it_is(make_documents, odd_rows, monkeypatch, word_share, pair_share):
+    monkeypatch.setattr(language_model, "WORD_SHARE", word_share)
+    monkeypatch.setattr(language_model, "PAIR_SHARE", pair_share)
+    rows = [*odd_rows, *((200 + k, f"rare{k % 9} couple{k % 9} of words{k % 5}", None) for k in range(40))]
+    texts = make_documents(rows).withColumn("training", F.col("doc_id") % 3 != 0)
+    model = language_model.learn(texts.select("doc_id", F.lower("text"), "training"))[0]
+    pairs, words = Counter(), Counter()
+    for i, text, _ in rows:
+        if i % 3:
+            pairs.update(zip([None, *tokens(text)], tokens(text)))
+            words.update(tokens(text))
+
+    def probability(before, word):
+        follows = model.follows[min(int(math.log2(words[before] + 1)), 23)] if words[before] else 0
+        return follows * pairs[before, word] / max(words[before], 1) + (1 - follows) * model.alone(words[word])
+
+    assert model.follows[2] > 0.1
+    got = {r.id: r.score for r in language_model.scores(texts).collect()}
+    for i, text, _ in rows:
+        expected = sum(math.log10(probability(*pair)) for pair in zip([None, *tokens(text)], tokens(text)))
+        assert math.isclose(got[i], expected, rel_tol=1e-9)
+
+
 def test_no_rows_and_no_training_rows(make_documents):
     rows = make_documents([(1, "a b", None), (None, None, None)])
     assert language_model.scores(rows.limit(0).withColumn("training", F.lit(True))).collect() == []
