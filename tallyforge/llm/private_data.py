@@ -19,7 +19,19 @@ _LOCAL_END = re.compile(r"[A-Za-z0-9._%+-]*\Z")
 _IP = re.compile(r"(?<![0-9])[0-9]++(?:\.[0-9]++){3}")
 _CARD = re.compile(r"[0-9](?:[\x20-]?[0-9])++")
 _PHONE = re.compile(r"\+[0-9][\x20().0-9-]+[0-9]")
-_IBAN = re.compile(r"(?<![A-Za-z0-9])[A-Z]{2}[0-9]{2}(?:\x20?[A-Z0-9]){11,30}+(?![A-Za-z0-9])")
+# The look-ahead takes in the words after a number too, and leaves them for further matches.
+_IBAN = re.compile(r"(?<![A-Za-z0-9])[A-Z]{2}(?=([0-9]{2}(?:\x20?[A-Z0-9]){11,30}))")
+_IBAN_LENGTHS = {
+    x[:2]: int(x[2:])
+    for x in (
+        "AD24 AE23 AL28 AT20 AZ28 BA20 BE16 BG22 BH22 BI27 BR29 BY28 CH21 CR22 CY28 CZ24 DE22 DJ27 DK18 DO28 EE20 EG29 "
+        "ES24 FI18 FK18 FO18 FR27 GB22 GE22 GI23 GL18 GR27 GT28 HN28 HR21 HU28 IE22 IL23 IQ23 IS26 IT27 JO30 KW30 KZ20 "
+        "LB28 LC32 LI21 LT20 LU20 LV21 LY25 MC27 MD24 ME22 MK19 MN20 MR27 MT31 MU30 NI28 NL18 NO15 OM23 PK24 PL28 PS29 "
+        "PT25 QA29 RO24 RS22 RU33 SA24 SC31 SD18 SE24 SI19 SK24 SM27 SO23 ST25 SV28 TL23 TN24 TR26 UA29 VA22 VG24 XK20 "
+        "YE30"
+    ).split()
+}
+_WORD_GOES_ON = re.compile("[A-Za-z0-9]")
 _NOT_DIGIT = re.compile("[^0-9]+")
 
 # Score of a confirmed span, and words that raise it when they stand just before the span.
@@ -61,6 +73,21 @@ def _emails(text: str) -> Iterator[tuple[int, int]]:
         at = text.find("@", at + 1)
 
 
+def _accounts(text: str) -> Iterator[tuple[int, int]]:
+    """Account numbers as long as their country has them; of other countries, the longest that passes the check."""
+    done = 0
+    for m in _IBAN.finditer(text):
+        if m.start() < done:
+            continue
+        ends = [k + 1 for k in range(m.start(), m.end(1)) if text[k] != " "]
+        length = _IBAN_LENGTHS.get(m[0])
+        for end in ends[length - 1 : length] if length else ends[:13:-1]:
+            if not _WORD_GOES_ON.match(text, end) and passes_mod_97(text[m.start() : end].replace(" ", "")):
+                yield m.start(), end
+                done = end
+                break
+
+
 def _proposed(text: str) -> Iterator[tuple[str, int, int]]:
     for start, end in _emails(text):
         yield "email", start, end
@@ -75,9 +102,8 @@ def _proposed(text: str) -> Iterator[tuple[str, int, int]]:
         for m in _PHONE.finditer(text):
             if 10 <= len(_NOT_DIGIT.sub("", m[0])) <= 15:
                 yield "phone", *m.span()
-    for m in _IBAN.finditer(text):
-        if passes_mod_97(m[0].replace(" ", "")):
-            yield "iban", *m.span()
+    for start, end in _accounts(text):
+        yield "iban", start, end
 
 
 def find_spans(text: str) -> list[tuple[str, int, int, float]]:

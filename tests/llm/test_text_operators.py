@@ -64,6 +64,17 @@ def test_private_data_equals_bare_patterns_and_more():
     assert private_data.redact("Write to a.b@c.de or +1 (917) 555-2670 now") == "Write to [EMAIL] or [PHONE] now"
 
 
+def test_account_numbers_end_where_their_country_ends_them():
+    # Sample numbers from bank documentation and one made up for a country without a known length; no real accounts.
+    unlisted = next(a for a in (f"ZZ{k:02} 1234 5678 9012" for k in range(2, 99)) if private_data.passes_mod_97(a.replace(" ", "")))
+    for account in ("DE89 3704 0044 0532 0130 00", "GB82WEST12345698765432", "NO93 8601 1117 947", unlisted):
+        for after in ("", ".", " Please pay", " BIC COBADEFFXXX", " 5 days", " 2024", " A", " GB"):
+            spans = [s[1:3] for s in private_data.find_spans(f"to {account}{after}") if s[0] == "iban"]
+            assert spans == [(3, 3 + len(account))], (account, after)
+        assert private_data.redact(f"{account} {account}") == "[IBAN] [IBAN]"
+        assert "iban" not in [s[0] for s in private_data.find_spans(f"{account}x")]
+
+
 def test_long_runs_take_little_time():
     for text in ("a" * 300_000, "1" * 300_000, "1." * 100_000, "+1" * 100_000, "a@" * 100_000):
         private_data.find_spans(text)
