@@ -11,18 +11,18 @@ from tallyforge.session import shared_dir
 CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
 
-def stored(rows: DataFrame, name: str) -> DataFrame:
+def stored(rows: DataFrame, name: str, **options: str) -> DataFrame:
     """Write rows to a new table in the shared folder and read them from there.
 
     This cuts the lineage, so a lost executor costs only reads; the shuffle files of the
-    write are given back as soon as it ends.
+    write are given back as soon as it ends. ``options`` are those of the Parquet writer.
     """
     spark = rows.sparkSession
     path = f"{shared_dir(spark)}/{name}-{uuid.uuid4().hex}"
     before = spark.conf.get(CLEANUP, "false")
     spark.conf.set(CLEANUP, "true")
     try:
-        rows.write.parquet(path)
+        rows.write.options(**options).parquet(path)
     finally:
         spark.conf.set(CLEANUP, before)
     return spark.read.schema(rows.schema).parquet(path)
