@@ -8,7 +8,7 @@ import uuid
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tallyforge.llm import byte_bpe, fingerprints, language_model, mixing, near_duplicates, private_data, quality, substrings, toxicity, warc
+from tallyforge.llm import byte_bpe, fingerprints, language_model, mixing, near_duplicates, packing, private_data, quality, search, substrings, toxicity, warc
 from tallyforge.session import shared_dir
 
 
@@ -105,3 +105,15 @@ def archived_pages(spark: SparkSession, folder: str) -> DataFrame:
     archives = f"{shared_dir(spark)}/archives-{uuid.uuid4().hex}"
     warc.write_archives(_table(spark, folder, "pages"), archives)
     return warc.read_archives(spark, archives).select("page_id", "payload_bytes", "payload_digest", "record_type", "refers_to", "url")
+
+
+def benchmark_lookalikes(spark: SparkSession, folder: str) -> DataFrame:
+    """The ten documents that match each benchmark item best, to find test material in a collection."""
+    found = search.best_documents(_table(spark, folder, "documents"), _table(spark, folder, "benchmark"))
+    return found.select(F.col("query_id").alias("item_id"), "rank", F.col("id").alias("doc_id"), "score")
+
+
+def packed_sequences(spark: SparkSession, folder: str) -> DataFrame:
+    """Where each piece of each tokenized document lies in training sequences of 1,024 tokens, with a checksum of its tokens."""
+    pieces = packing.packed(_table(spark, folder, "documents"), rank_file())
+    return pieces.select(F.col("id").alias("doc_id"), "piece", "start", "length", F.crc32("ids").alias("ids_crc32"), "sequence_id", "offset")

@@ -87,8 +87,9 @@ class Words:
     first: np.ndarray
 
     @classmethod
-    def of(cls, texts: Texts) -> Words:
-        inside = ~SPACE[texts.data]
+    def of(cls, texts: Texts, between: np.ndarray = SPACE) -> Words:
+        """Longest runs of bytes other than those ``between`` words."""
+        inside = ~between[texts.data]
         begins, closes = inside.copy(), inside.copy()
         begins[1:] &= ~inside[:-1]
         closes[:-1] &= ~inside[1:]
