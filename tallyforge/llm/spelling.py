@@ -90,8 +90,12 @@ def one_edit(shorter: np.ndarray, longer: np.ndarray) -> np.ndarray:
     return same_start + same_end >= size
 
 
-def _masks(words: pa.Array) -> pa.Array:
-    return pa.array([int(letter_counts(letters_of([w]))[0].view(np.int64)) for w in words.to_pylist()], pa.int64())
+def _letter_counts(words: pa.Array) -> pa.Array:
+    words = np.array(words.to_pylist(), object)
+    length, out = np.array([len(w) for w in words]), np.zeros(len(words), np.uint64)
+    for size in np.unique(length):
+        out[length == size] = letter_counts(letters_of(words[length == size].tolist()))
+    return pa.array(out.view(np.int64))
 
 
 def _near(rows: pa.Table) -> pa.Table:
@@ -115,7 +119,7 @@ def _near(rows: pa.Table) -> pa.Table:
 
 def near_words(words: DataFrame) -> DataFrame:
     """All pairs of ``word, n`` that are one inserted, deleted or replaced letter apart: ``word, near, near_n``."""
-    marked = stored(words.select("word", "n", F.char_length("word").alias("length"), F.arrow_udf(_masks, "bigint")("word").alias("counts")), "letter-counts")
+    marked = stored(words.select("word", "n", F.char_length("word").alias("length"), F.arrow_udf(_letter_counts, "bigint")("word").alias("counts")), "letter-counts")
     shares = marked.agg(F.count("*").alias("all"), *(F.avg(F.getbit("counts", F.lit(k))).alias(str(k)) for k in range(32))).first()
     # Letters that about half of the words have divide large trees into cells.
     depth = max(0, math.ceil(math.log2(max(shares["all"], 1) / TREE_WORDS)))
