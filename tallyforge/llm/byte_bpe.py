@@ -11,8 +11,10 @@ from __future__ import annotations
 
 import base64
 import codecs
+import gc
 import os
 from collections.abc import Iterable, Iterator
+from contextlib import contextmanager
 from functools import lru_cache
 
 import numpy as np
@@ -23,16 +25,33 @@ from pyspark.sql import functions as F
 
 # Pieces of a text that are encoded separately.
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
-# Sizes at which a worker forgets what it has remembered.
+# Sizes at which a worker forgets states, and pieces that it has not met again lately.
 MAX_STATES = 150_000
-MAX_PIECES = 300_000
+MAX_PIECES = 150_000
 DECODED_AT_ONCE = 4096
 
 
-def read_ranks(path: str) -> dict[bytes, int]:
-    """Tokens and ids of a rank file: a line for each token, in base 64, then its id."""
+def rank_lines(path: str) -> bytes:
+    """A rank file as it is, to send to tasks, which need not see the file."""
     with open(path, "rb") as lines:
-        return {base64.b64decode(token): int(rank) for token, rank in map(bytes.split, lines)}
+        return lines.read()
+
+
+def read_ranks(lines: bytes) -> dict[bytes, int]:
+    """Tokens and ids of a rank file: a line for each token, in base 64, then its id."""
+    return {base64.b64decode(token): int(rank) for token, rank in map(bytes.split, lines.splitlines())}
+
+
+@contextmanager
+def _no_cycle_search() -> Iterator[None]:
+    """States refer to each other by number, so looking for cycles among them would only take time."""
+    was_on = gc.isenabled()
+    gc.disable()
+    try:
+        yield
+    finally:
+        if was_on:
+            gc.enable()
 
 
 class Transducer:
@@ -41,6 +60,7 @@ class Transducer:
         self.tokens = {rank: token for token, rank in ranks.items()}
         self.beginnings = {token[:k] for token in ranks for k in range(1, len(token))}
         self.apart: dict[tuple[bytes, bytes], bool] = {}
+        self.halves: dict[bytes, tuple[bytes, bytes]] = {}
         self._forget()
 
     def _forget(self) -> None:
@@ -49,22 +69,40 @@ class Transducer:
         self.steps: dict[int, tuple[int, tuple[int, ...]]] = {}
         self.last: list[tuple[int, ...]] = [()]
 
-    def merged(self, text: bytes) -> list[bytes]:
-        """Merge the neighbours of least rank, the first ones first, until none can be merged."""
-        parts = [text[k : k + 1] for k in range(len(text))]
-        while True:
-            pairs = [self.ranks.get(a + b, len(self.ranks)) for a, b in zip(parts, parts[1:])]
-            if not pairs or (least := min(pairs)) == len(self.ranks):
-                return parts
-            k = pairs.index(least)
-            parts[k : k + 2] = [parts[k] + parts[k + 1]]
+    def _halves(self, token: bytes) -> tuple[bytes, bytes]:
+        """The two parts that merge last into a token: neighbours of least rank merge first, and the first ones of those."""
+        if (known := self.halves.get(token)) is None:
+            parts = [token[k : k + 1] for k in range(len(token))]
+            while len(parts) > 2:
+                k = min(range(len(parts) - 1), key=lambda k: self.ranks.get(parts[k] + parts[k + 1], len(self.ranks)))
+                parts[k : k + 2] = [parts[k] + parts[k + 1]]
+            known = self.halves[token] = parts[0], parts[1]
+        return known
+
+    def _never_merge(self, one: bytes, other: bytes) -> bool:
+        """Do two tokens stay apart when their bytes are merged together?
+
+        Undoes their merges, the latest first. The parts at the border would have merged if
+        their rank comes before that of the merge that is undone.
+        """
+        ranks, limit = self.ranks, len(self.ranks)
+        while ranks.get(one + other, limit) >= limit:
+            left, right = (ranks[t] if len(t) > 1 else -1 for t in (one, other))
+            if left > right:
+                limit, one = left, self._halves(one)[1]
+            elif right >= 0:
+                # Of equal merges the left one comes first.
+                limit, other = right + 1, self._halves(other)[0]
+            else:
+                return True
+        return False
 
     def _stay_apart(self, one: bytes, other: bytes) -> bool:
         known = self.apart.get((one, other))
         if known is None:
             if len(self.apart) >= 4 * MAX_STATES:
                 self.apart.clear()
-            known = self.apart[one, other] = self.merged(one + other) == [one, other]
+            known = self.apart[one, other] = self._never_merge(one, other)
         return known
 
     def _step(self, state: int, byte: int) -> tuple[int, tuple[int, ...]]:
@@ -76,13 +114,16 @@ class Transducer:
                 ways.append((pending, before, begun))
             if begun in self.ranks and (not before or self._stay_apart(before, begun)):
                 ways.append(((*pending, self.ranks[begun]), begun, b""))
-        agreed = os.path.commonprefix([pending for pending, _, _ in ways])
-        ways = tuple((pending[len(agreed) :], before, begun) for pending, before, begun in ways)
-        if ways not in self.numbers:
-            self.numbers[ways] = len(self.states)
+        agreed = ()
+        if all(pending for pending, _, _ in ways):
+            agreed = tuple(os.path.commonprefix([pending for pending, _, _ in ways]))
+            ways = [(pending[len(agreed) :], before, begun) for pending, before, begun in ways]
+        ways = tuple(ways)
+        number = self.numbers.setdefault(ways, len(self.states))
+        if number == len(self.states):
             self.states.append(ways)
             self.last.append(next((pending for pending, _, begun in ways if not begun), ()))
-        self.steps[256 * state + byte] = found = self.numbers[ways], tuple(agreed)
+        self.steps[256 * state + byte] = found = number, agreed
         return found
 
     def encode(self, piece: bytes) -> tuple[int, ...]:
@@ -103,6 +144,7 @@ class Codec:
         self.transducer = Transducer(ranks)
         self.pieces = regex.compile(pattern)
         self.known: dict[str, tuple[int, ...]] = {}
+        self.earlier: dict[str, tuple[int, ...]] = {}
 
     def encode(self, text: str) -> list[int]:
         ids, known = [], self.known
@@ -110,8 +152,9 @@ class Codec:
             tokens = known.get(piece)
             if tokens is None:
                 if len(known) >= MAX_PIECES:
-                    known.clear()
-                tokens = known[piece] = self.transducer.encode(piece.encode())
+                    self.earlier, self.known = known, {}
+                    known = self.known
+                tokens = known[piece] = self.earlier.get(piece) or self.transducer.encode(piece.encode())
             ids += tokens
         return ids
 
@@ -125,16 +168,18 @@ class Codec:
 
 
 @lru_cache(2)
-def _codec(path: str) -> Codec:
-    return Codec(read_ranks(path))
+def _codec(ranks: bytes) -> Codec:
+    return Codec(read_ranks(ranks))
 
 
 def encoded(text: Column, rank_file: str) -> Column:
     """Token ids of a whole text, without special tokens; none for a null or empty text."""
+    ranks = rank_lines(rank_file)
 
     def run(texts: pa.Array) -> pa.Array:
-        codec = _codec(rank_file)
-        ids = [np.array(codec.encode(t.as_py() or ""), np.int32) for t in texts]
+        codec = _codec(ranks)
+        with _no_cycle_search():
+            ids = [np.array(codec.encode(t.as_py() or ""), np.int32) for t in texts]
         return pa.array(ids, pa.list_(pa.int32()))
 
     return F.arrow_udf(run, "array<int>")(text)
@@ -142,9 +187,10 @@ def encoded(text: Column, rank_file: str) -> Column:
 
 def decoded(ids: Column, rank_file: str) -> Column:
     """The text of token ids; bytes that form no character become U+FFFD. Null ids give an empty text."""
+    ranks = rank_lines(rank_file)
 
     def run(lists: pa.Array) -> pa.Array:
-        codec = _codec(rank_file)
+        codec = _codec(ranks)
         values = lists.values.to_numpy(zero_copy_only=False) if len(lists) else []
         bounds = lists.offsets.to_numpy() if len(lists) else [0]
         texts = ("".join(codec.decode(values[a:b].tolist())) for a, b in zip(bounds[:-1], bounds[1:]))
@@ -158,10 +204,12 @@ def round_trip(text: Column, rank_file: str) -> Column:
 
     Spark would run a call of :func:`encoded` again for each call of :func:`decoded` on it.
     """
+    ranks = rank_lines(rank_file)
 
     def run(texts: pa.Array) -> pa.Array:
-        codec = _codec(rank_file)
-        ids = [codec.encode(t.as_py() or "") for t in texts]
+        codec = _codec(ranks)
+        with _no_cycle_search():
+            ids = [codec.encode(t.as_py() or "") for t in texts]
         back = pa.array(("".join(codec.decode(i)) for i in ids), pa.string())
         ids = pa.array([np.array(i, np.int32) for i in ids], pa.list_(pa.int32()))
         return pa.StructArray.from_arrays([ids, back], ["ids", "decoded"])

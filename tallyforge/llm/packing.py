@@ -18,7 +18,7 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from tallyforge.llm.byte_bpe import SPLIT_PATTERN, read_ranks
+from tallyforge.llm.byte_bpe import SPLIT_PATTERN, rank_lines, read_ranks
 from tallyforge.llm.words import runs
 from tallyforge.sources.scratch import stored
 
@@ -65,8 +65,8 @@ def plan_slots(counts: Mapping[int, int], capacity: int) -> list[tuple[int, int,
 
 
 @lru_cache(2)
-def _encoding(rank_file: str) -> tiktoken.Encoding:
-    return tiktoken.Encoding("ranks", pat_str=SPLIT_PATTERN, mergeable_ranks=read_ranks(rank_file), special_tokens={})
+def _encoding(ranks: bytes) -> tiktoken.Encoding:
+    return tiktoken.Encoding("ranks", pat_str=SPLIT_PATTERN, mergeable_ranks=read_ranks(ranks), special_tokens={})
 
 
 def _numbered(lengths: np.ndarray, seen: np.ndarray) -> np.ndarray:
@@ -80,9 +80,9 @@ def _numbered(lengths: np.ndarray, seen: np.ndarray) -> np.ndarray:
     return out
 
 
-def _cut(rank_file: str, capacity: int):
+def _cut(ranks: bytes, capacity: int):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoding, part = _encoding(rank_file), TaskContext.get().partitionId()
+        encoding, part = _encoding(ranks), TaskContext.get().partitionId()
         seen = np.zeros(capacity + 1, np.int64)
         for batch in batches:
             row = 0
@@ -119,7 +119,7 @@ def packed(documents: DataFrame, rank_file: str, capacity: int = 1024, id_column
     Rows with the same id, or without one, are packed one by one. Other columns are ignored.
     """
     rows = documents.select(F.col(id_column).cast("bigint").alias("id"), F.col(text_column).alias("text"))
-    pieces = stored(rows.mapInArrow(_cut(rank_file, capacity), PIECES), "pieces", compression="zstd")
+    pieces = stored(rows.mapInArrow(_cut(rank_lines(rank_file), capacity), PIECES), "pieces", compression="zstd")
 
     # Each task has numbered its own pieces, so their ranks need only what earlier tasks have.
     sizes = stored(pieces.groupBy("length", "part").agg(F.count("*").alias("n")), "piece-lengths")

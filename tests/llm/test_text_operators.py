@@ -6,7 +6,6 @@ import os
 import random
 import re
 
-import numpy as np
 import pytest
 import tiktoken
 from pyspark.sql import functions as F
@@ -21,7 +20,7 @@ def test_tokens_equal_a_known_encoder_and_come_back(make_documents, odd_rows):
     parts = ["a", "the", "ing", " ", "  ", "\n", "!", "...", "é", "日", "1", "23", "'s", "==", "\x1c", " ", "🙂"]
     rows = [*odd_rows, *((1000 + k, "".join(rng.choices(parts, k=rng.randrange(30))), None) for k in range(500))]
     rows.append((2000, "ab" * 20_000, None))
-    known = tiktoken.Encoding("own", pat_str=byte_bpe.SPLIT_PATTERN, mergeable_ranks=byte_bpe.read_ranks(rank_file()), special_tokens={})
+    known = tiktoken.Encoding("own", pat_str=byte_bpe.SPLIT_PATTERN, mergeable_ranks=byte_bpe.read_ranks(byte_bpe.rank_lines(rank_file())), special_tokens={})
     got = make_documents(rows).select("doc_id", byte_bpe.encoded(F.col("text"), rank_file()).alias("ids"))
     got = {r.doc_id: r for r in got.select("*", byte_bpe.decoded(F.col("ids"), rank_file()).alias("text")).collect()}
     for i, text, _ in rows:
@@ -122,8 +121,19 @@ def test_toxicity_of_held_out_and_misspelt_texts(spark):
 
 @pytest.mark.parametrize("name", ["byte_bpe_50k.tiktoken", "byte_bpe_multi_50k.tiktoken"])
 def test_every_token_encodes_to_itself(name):
-    codec = byte_bpe.Codec(byte_bpe.read_ranks(os.path.join(os.environ["TOKENIZER_DIR"], name)))
+    codec = byte_bpe.Codec(byte_bpe.read_ranks(byte_bpe.rank_lines(os.path.join(os.environ["TOKENIZER_DIR"], name))))
     ranks = codec.transducer.ranks
     some = sorted(ranks)[:: 50]
     assert [codec.transducer.encode(t) for t in some] == [(ranks[t],) for t in some]
-    assert np.all([b"".join(codec.transducer.merged(t)) == t for t in some])
+
+
+def test_neighbours_stay_apart_as_a_known_encoder_keeps_them():
+    ranks = byte_bpe.read_ranks(byte_bpe.rank_lines(rank_file()))
+    known = tiktoken.Encoding("own", pat_str=byte_bpe.SPLIT_PATTERN, mergeable_ranks=ranks, special_tokens={})
+    apart, rng = byte_bpe.Transducer(ranks), random.Random(2)
+    tokens = rng.choices(sorted(ranks)[::40], k=6000)
+    # Halves of tokens, which often merge, beside unrelated tokens, which seldom do.
+    pairs = [(t[:k], t[k:]) for t in tokens if len(t) > 1 for k in [rng.randrange(1, len(t))] if t[:k] in ranks and t[k:] in ranks]
+    pairs += list(zip(tokens, tokens[1:]))
+    kept = [known._encode_single_piece(a + b) == [ranks[a], ranks[b]] for a, b in pairs]
+    assert [apart._never_merge(a, b) for a, b in pairs] == kept and 100 < sum(kept) < len(kept) - 100
