@@ -29,14 +29,15 @@ WORD_SHARE, PAIR_SHARE = 2.0**-17, 2.0**-22
 FREQUENCY_BUCKETS = 24
 PASSES = 50
 END = np.uint64(0)
-SPREAD = np.uint64(0x9E3779B97F4A7C15)
-SUM, PAIR = 0, 1
+SPREAD, PAIR_BITS = np.uint64(0x9E3779B97F4A7C15), np.uint64(0xFFFFFFFFFFFF0000)
+# Kinds of dealt rows: sums of texts, and pairs that end in a frequent or in a rare word.
+SUM, PAIR, PAIR_TO_RARE = 0, 1, 2
 SUMS = ("n_tokens", "n_known", "base", "score")
 COUNTED = "bucket bigint, keys binary, seen binary, counts binary"
 TOTALS = "keys binary, seen binary, counts binary, all_seen bigint, sizes binary, types binary"
 PAIRS = "bucket bigint, before binary, after binary, seen binary, counts binary"
-PAIRS_AFTER = f"{PAIRS}, context binary"
-PAIR_TOTALS = "bucket bigint, keys binary, seen binary, counts binary, context binary, word binary"
+PAIR_TOTALS = "kind bigint, bucket bigint, keys binary, often binary, counts binary, context binary, word binary"
+HALF_COUNTED = f"{PAIR_TOTALS}, after binary"
 SUMMED = "bucket bigint, ids binary, " + ", ".join(f"{name} binary" for name in SUMS)
 DEALT = f"kind bigint, events binary, {SUMMED}"
 # Ratios of estimates are told apart in steps of a fifth of a doubling.
@@ -144,7 +145,8 @@ def _before(codes: np.ndarray) -> np.ndarray:
 
 
 def _pair(before: np.ndarray, after: np.ndarray) -> np.ndarray:
-    return mix(before * SPREAD + after)
+    """A hash of 48 bits, the high ones: pairs are looked up in one range only, and low zeros take no room."""
+    return mix(before * SPREAD + after) & PAIR_BITS
 
 
 def _rows(schema: str, rows: Iterable[dict], **same) -> pa.RecordBatch:
@@ -184,14 +186,14 @@ def _add_up(rows: pa.Table) -> pa.Table:
     return pa.Table.from_batches([_rows(TOTALS, [{k: pack(v) for k, v in packed.items()}], all_seen=int(seen.sum()))])
 
 
-def _collected(rows: DataFrame, least: float, **kinds: str) -> list[np.ndarray]:
-    """Columns of all keys that are seen at least so often, in the order of the keys."""
+def _collected(rows: DataFrame, by: str, least: float, **kinds: str) -> list[np.ndarray]:
+    """Columns of all keys whose value ``by`` is large enough, in the order of the keys."""
     schema = ", ".join(f"{name} binary" for name in kinds)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for row in batch.to_pylist():
-                often = unpack(row["seen"], "i8") >= least
+                often = unpack(row[by], "i8") >= least
                 yield _rows(schema, [{name: pack(unpack(row[name], kind)[often]) for name, kind in kinds.items()}])
 
     found = rows.mapInArrow(run, schema).collect()
@@ -216,37 +218,53 @@ def _count_pairs(shared, buckets: int):
     return run
 
 
-def _count_context(shared, buckets: int):
-    """Totals of pairs and of the words before, dealt out again by the words after."""
+def _count_context(shared, often: float, buckets: int):
+    """Totals of pairs and of the words before.
+
+    Pairs that end in a frequent word are done, as its count is at hand. The others are dealt
+    out again by that word. Only a mark is left of how often a pair is seen.
+    """
 
     def run(rows: pa.Table) -> pa.Table:
+        frequent = shared.value
         before, after, seen, counts = _unpacked(rows, before="u8", after="u8", seen="i8", counts="i8")
         keys = _pair(before, after)
         order = np.argsort(keys, kind="stable")
         at = order[runs(keys[order])]
         keys, seen, counts = _totals(keys, seen, counts)
         before, after = before[at], after[at]
-        by, context = shared.value.deal_by(after, keys), shared.value.count(before, counts)
-        dealt = deal(by, buckets, before=before, after=after, seen=seen, counts=counts, context=context)
-        return pa.Table.from_batches([_rows(PAIRS_AFTER, dealt)])
+        found = {"keys": keys, "often": (seen >= often).astype(np.int64), "counts": counts, "context": frequent.count(before, counts)}
+        rare = frequent.rare(after)
+        done = {name: pack(v[~rare]) for name, v in found.items()} | {"word": pack(frequent.count(after[~rare], counts[~rare]))}
+        rest = deal(mix(after[rare]), buckets, after=after[rare], **{name: v[rare] for name, v in found.items()})
+        done, rest = {"kind": PAIR, "bucket": rows["bucket"][0].as_py(), **done}, ({"kind": PAIR_TO_RARE, **row} for row in rest)
+        return pa.Table.from_batches([_rows(HALF_COUNTED, [done, *rest])])
 
     return run
 
 
 def _count_after(shared):
+    """The counts of rare words, all pairs that end in each being here."""
+
     def run(rows: pa.Table) -> pa.Table:
-        before, after, seen, counts, context = _unpacked(rows, before="u8", after="u8", seen="i8", counts="i8", context="i8")
-        packed = {"keys": _pair(before, after), "seen": seen, "counts": counts, "context": context, "word": shared.value.count(after, counts)}
-        return pa.Table.from_batches([_rows(PAIR_TOTALS, [{k: pack(v) for k, v in packed.items()}], bucket=rows["bucket"][0].as_py())])
+        after, *found = _unpacked(rows, after="u8", keys="u8", often="i8", counts="i8", context="i8")
+        packed = dict(zip(("keys", "often", "counts", "context"), found)) | {"word": shared.value.count(after, found[2])}
+        same = {name: rows[name][0].as_py() for name in ("kind", "bucket")}
+        return pa.Table.from_batches([_rows(PAIR_TOTALS, [{k: pack(v) for k, v in packed.items()}], **same)])
 
     return run
 
 
-def learn(texts: DataFrame) -> tuple[Model, Frequent, DataFrame, float]:
+def _rare_buckets(buckets: int) -> int:
+    """Ranges for pairs that end in a rare word: fewer, as they are dealt from range to range."""
+    return max(buckets // 4, 1)
+
+
+def learn(texts: DataFrame) -> tuple[Model, Frequent, DataFrame]:
     """Count all words and pairs of words of ``id, text, training`` and fit the mixtures.
 
-    Returns the model, the frequent words, the counts of all pairs, and how often a frequent
-    pair is seen at least. Pairs that occur only outside the training texts have a count of 0.
+    Returns the model, the frequent words, and the counts of all pairs, with a mark for
+    frequent ones. Pairs that occur only outside the training texts have a count of 0.
     """
     spark = texts.sparkSession
     buckets = bucket_count(spark)
@@ -259,11 +277,13 @@ def learn(texts: DataFrame) -> tuple[Model, Frequent, DataFrame, float]:
     deleted = np.stack([(sizes - 1) / max(tokens - 1, 1), np.full(len(sizes), 1 / (n_types + 1))], axis=1)
     model = Model(tokens, n_types, float(_mixture(deleted, sizes * types)[0]), np.zeros(FREQUENCY_BUCKETS))
 
-    frequent = Frequent.of(*_collected(words, WORD_SHARE * seen, keys="u8", counts="i8"))
+    frequent = Frequent.of(*_collected(words, "seen", WORD_SHARE * seen, keys="u8", counts="i8"))
     shared = spark.sparkContext.broadcast(frequent)
-    pairs = texts.mapInArrow(_count_pairs(shared, buckets), PAIRS).groupBy("bucket").applyInArrow(_count_context(shared, buckets), PAIRS_AFTER)
-    pairs = stored(pairs.groupBy("bucket").applyInArrow(_count_after(shared), PAIR_TOTALS), "pair-counts")
-    return replace(model, follows=_pair_weights(pairs, model)), frequent, pairs, PAIR_SHARE * seen
+    pairs = texts.mapInArrow(_count_pairs(shared, buckets), PAIRS).groupBy("bucket")
+    half = stored(pairs.applyInArrow(_count_context(shared, PAIR_SHARE * seen, _rare_buckets(buckets)), HALF_COUNTED), "pairs")
+    rest = half.where(F.col("kind") == PAIR_TO_RARE).groupBy("bucket").applyInArrow(_count_after(shared), PAIR_TOTALS)
+    pairs = half.where(F.col("kind") == PAIR).drop("after").union(stored(rest, "pairs-to-rare-words"))
+    return replace(model, follows=_pair_weights(pairs, model)), frequent, pairs
 
 
 def _pair_weights(pairs: DataFrame, model: Model) -> np.ndarray:
@@ -309,15 +329,19 @@ def _score_frequent(shared, buckets: int):
             for row, texts in slices(batch.column(1)):
                 tokens, owner = _tokens(Words.of(texts))
                 codes = frequent.codes(tokens)
-                pairs = _pair(_before(codes), codes)
+                before = _before(codes)
+                pairs = _pair(before, codes)
                 at = _places(known, pairs)
                 rare = at < 0
                 sums = [np.bincount(owner[~rare], v[at[~rare]], texts.rows) for v in table]
                 own = ids[row : row + texts.rows]
                 # Texts are summed up in fewer, larger groups than words are counted in.
                 yield _rows(DEALT, deal(mix(own.view(np.uint64)), buckets // 4, ids=own, **dict(zip(SUMS, sums))), kind=SUM)
-                left = pairs[rare]
-                yield _rows(DEALT, deal(frequent.deal_by(codes[rare], left), buckets, events=left, ids=own[owner[rare]]), kind=PAIR)
+                # The others go where their counts are, by the rule that their counts went by.
+                to_rare = frequent.rare(codes)
+                for kind, own_buckets, here in ((PAIR, buckets, rare & ~to_rare), (PAIR_TO_RARE, _rare_buckets(buckets), rare & to_rare)):
+                    by = mix(codes[here]) if kind == PAIR_TO_RARE else frequent.deal_by(before[here], pairs[here])
+                    yield _rows(DEALT, deal(by, own_buckets, events=pairs[here], ids=own[owner[here]]), kind=kind)
 
     return run
 
@@ -356,11 +380,11 @@ def scores(texts: DataFrame, id_column: str = "doc_id", text_column: str = "text
     none = -(2**63)
     key = F.coalesce(F.col(id_column).cast("bigint"), F.lit(none))
     rows = texts.select(key.alias("id"), lower.alias("text"), F.coalesce(F.col(training_column), F.lit(False)).alias("training"))
-    model, frequent, pairs, often = learn(rows)
-    known, *counts = _collected(pairs, often, keys="u8", counts="i8", context="i8", word="i8")
+    model, frequent, pairs = learn(rows)
+    known, *counts = _collected(pairs, "often", 1, keys="u8", counts="i8", context="i8", word="i8")
     shared, buckets = spark.sparkContext.broadcast((frequent, known, model.sums(*counts))), bucket_count(spark)
     dealt = rows.mapInArrow(_score_frequent(shared, buckets), DEALT)
-    dealt = dealt.unionByName(pairs.drop("seen").withColumn("kind", F.lit(PAIR).cast("bigint")), allowMissingColumns=True)
+    dealt = dealt.unionByName(pairs.drop("often"), allowMissingColumns=True)
     dealt = dealt.groupBy("kind", "bucket").applyInArrow(_score_rare(model, buckets), SUMMED)
     found = dealt.groupBy("bucket").applyInArrow(_by_text, "id bigint, " + ", ".join(f"{name} double" for name in SUMS))
     return found.select(
