@@ -27,6 +27,8 @@ from tallyforge.operators.components import connected_components
 from tallyforge.sources.scratch import stored
 
 PLACE_BITS = 20
+# Sets need little at a time, and other workers share the memory.
+SLICE_BYTES = 1 << 20
 BLOCK_SETS = 1024
 MATRIX_COLUMNS = 4096
 _BASE = np.uint64(0x2545F4914F6CDD1D)
@@ -57,7 +59,7 @@ def band_keys(coordinates: np.ndarray, bands: int) -> np.ndarray:
 
 def shingle_sets(texts: pa.Array, size: int) -> Iterator[np.ndarray]:
     """Each text's distinct shingles as sorted hashes; fewer words than a shingle count as one."""
-    for _, part in slices(texts):
+    for _, part in slices(texts, SLICE_BYTES):
         words = Words.of(part.lower())
         hashes = words.hashes()
         keys, at = rolling(hashes, words.owner, size)
