@@ -14,10 +14,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyforge.operators import aliases, bronze, gold, landing, pages, quality, recovery, silver
-from tallyforge.operators.extract import explode_rows, extract_reports
+from tallyforge.operators.extract import explode_rows, extract_reports, read_bad_widths
 from tallyforge.operators.grid import positioned
-from tallyforge.plans import analytics, diagnostics, elt, incremental, publishing
-from tallyforge.schemas import RAW_COLUMNS, SILVER
+from tallyforge.plans import analytics, diagnostics, elt, gate_history, incremental, publishing, refresh, series
+from tallyforge.schemas import BRONZE, RAW_COLUMNS, SILVER
 from tallyforge.sources import reports
 from tallyforge.sources.layers import LayerStore
 from tallyforge.sources.tables import TableFolder
@@ -214,6 +214,23 @@ def extract_and_append(spark: SparkSession, folder: str) -> DataFrame:
     return appended.rows
 
 
+def changed_reports_refresh(spark: SparkSession, folder: str) -> DataFrame:
+    """The raw layer after new and changed reports of the folder, and only those, are extracted and replace their stored rows."""
+    store = _store_with_bronze(spark, folder, "changed-reports")
+    refresh.refresh_changed_reports(store, _inputs(spark, folder))
+    return store.read(bronze.BRONZE_TABLE, BRONZE).select(*RAW_COLUMNS)
+
+
+def bad_width_recovery(spark: SparkSession, folder: str) -> DataFrame:
+    """Rows of the reports that extraction rejects whole for an extra column or ragged rows."""
+    return read_bad_widths(_staged(spark, folder), _folder(spark, folder).profile())
+
+
+def report_editions(spark: SparkSession, folder: str) -> DataFrame:
+    """Pairs of reports of one date with nearly the same sales lines, such as revisions."""
+    return series.report_editions(_silver(spark, folder))
+
+
 def corrected_figures_ignored(spark: SparkSession, folder: str) -> DataFrame:
     """Landed rows the append skips although their figures differ from every stored row of their key."""
     tf = _folder(spark, folder)
@@ -381,6 +398,19 @@ def validated_gold_publish(spark: SparkSession, folder: str) -> DataFrame:
     return publishing.publish_validated_gold(store)
 
 
+def corrected_gold_release(spark: SparkSession, folder: str) -> DataFrame:
+    """Every published fact that changes when corrected reports are reloaded and the star schema is released anew."""
+    store = _store_with_bronze(spark, folder, "gold-release")
+    elt.rebuild_silver(store)
+    publishing.publish_validated_gold(store)
+    return refresh.release_corrections(store, _folder(spark, folder).read("landed_rows"))
+
+
+def quality_gate_history(spark: SparkSession, folder: str) -> DataFrame:
+    """Failures of all fourteen rules after every append to the raw layer, and how many each append added."""
+    return gate_history.write_gate_history(_store_with_bronze(spark, folder, "gate-history"))
+
+
 def uniqueness_violations(spark: SparkSession, folder: str) -> DataFrame:
     """Values that break the gold uniqueness rules, with their row counts."""
     return quality.uniqueness_violations(_gold(spark, folder))
@@ -466,6 +496,11 @@ def title_sales_history(spark: SparkSession, folder: str) -> DataFrame:
     return analytics.title_sales_history(_silver(spark, folder))
 
 
+def quarterly_sales_panel(spark: SparkSession, folder: str) -> DataFrame:
+    """An even quarterly series per title and platform, with gaps filled on straight lines."""
+    return series.quarterly_panel(_silver(spark, folder))
+
+
 def ltd_regressions(spark: SparkSession, folder: str) -> DataFrame:
     """Snapshots where a title's life-to-date units fell."""
     return analytics.ltd_regressions(title_sales_history(spark, folder))

@@ -14,13 +14,26 @@ from __future__ import annotations
 import datetime as dt
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallyforge.schemas import BRONZE, RAW_COLUMNS, RAW_KEY
-from tallyforge.sources.layers import LayerStore
+from tallyforge.sources.layers import LayerStore, Packed
 
 BRONZE_TABLE = "bronze"
+UNDATED = "undated"
+
+
+def report_quarter(as_of: Column) -> Column:
+    """The quarter of a report date's text, by which the raw layer is divided; equal texts have equal quarters."""
+    month = F.regexp_extract(as_of, r"^\d{4}[-/](0[1-9]|1[0-2])", 1).try_cast("int")
+    quarter = F.concat(F.substring(as_of, 1, 4), F.lit("Q"), F.ceil(month / 3).cast("string"))
+    return F.coalesce(quarter, F.lit(UNDATED))
+
+
+def quarters_of(batch: DataFrame) -> set[str]:
+    """The quarters of a batch's report dates: a handful of values, whatever the batch's size."""
+    return {r.quarter for r in batch.select(report_quarter(F.col("as_of")).alias("quarter")).distinct().collect()}
 
 
 def as_raw_batch(batch: DataFrame) -> DataFrame:
@@ -83,24 +96,31 @@ def append_to_bronze(
 ) -> AppendResult:
     """Append the batch rows with unseen keys; the layer is created by its first append.
 
-    An empty batch adds nothing and returns 0; its tag is recorded all the same.
+    An empty batch adds nothing and returns 0; its tag is recorded all the same. Stored keys
+    are read only for the quarters that the batch has reports of.
     """
     stamp_time = ingested_at or run_time()
     raw = as_raw_batch(batch)
-    if tag is None and raw.isEmpty():
+    quarters = quarters_of(raw)
+    if tag is None and not quarters:
         return AppendResult(0, stamp_time, store.spark.createDataFrame([], BRONZE))
-    new_rows = stamp(unseen_rows(raw, store.read(BRONZE_TABLE, BRONZE)), stamp_time)
-    inserted = store.append(BRONZE_TABLE, new_rows, tag=tag)
+    new_rows = stamp(unseen_rows(raw, store.read(BRONZE_TABLE, BRONZE, values=quarters)), stamp_time)
+    inserted = store.append(BRONZE_TABLE, new_rows, tag=tag, divide_by=report_quarter(F.col("as_of")))
     if inserted == 0:
         return AppendResult(0, stamp_time, store.spark.createDataFrame([], BRONZE))
-    return AppendResult(inserted, stamp_time, store.read_commit(store.last_commit(BRONZE_TABLE), BRONZE))
+    return AppendResult(inserted, stamp_time, store.read_commits([store.last_commit(BRONZE_TABLE)], BRONZE))
 
 
 def replace_bronze(store: LayerStore, batch: DataFrame, ingested_at: dt.datetime | None = None) -> AppendResult:
     """Full refresh: the batch, repeats included, becomes the whole raw layer with one ingest time."""
     stamp_time = ingested_at or run_time()
-    rows = store.replace(BRONZE_TABLE, stamp(as_raw_batch(batch), stamp_time))
-    return AppendResult(rows, stamp_time, store.read_commit(store.last_commit(BRONZE_TABLE), BRONZE))
+    rows = store.replace(BRONZE_TABLE, stamp(as_raw_batch(batch), stamp_time), divide_by=report_quarter(F.col("as_of")))
+    return AppendResult(rows, stamp_time, store.read_commits([store.last_commit(BRONZE_TABLE)], BRONZE))
+
+
+def pack_bronze(store: LayerStore) -> Packed:
+    """Pack the raw layer's many small appends into large files for each quarter, all rows as they are."""
+    return store.pack(BRONZE_TABLE, BRONZE, divide_by=report_quarter(F.col("as_of")))
 
 
 def reload_reports(store: LayerStore, batch: DataFrame, ingested_at: dt.datetime | None = None) -> int:
@@ -111,7 +131,7 @@ def reload_reports(store: LayerStore, batch: DataFrame, ingested_at: dt.datetime
     fresh = stamp(as_raw_batch(batch), ingested_at or run_time())
     reloaded = batch.select(F.col("source").alias("_reloaded")).distinct()
     kept = store.read(BRONZE_TABLE, BRONZE).join(reloaded, F.col("source").eqNullSafe(F.col("_reloaded")), "left_anti")
-    return store.replace(BRONZE_TABLE, kept.unionByName(fresh))
+    return store.replace(BRONZE_TABLE, kept.unionByName(fresh), divide_by=report_quarter(F.col("as_of")))
 
 
 def corrected_figures_ignored(landed: DataFrame, stored: DataFrame) -> DataFrame:

@@ -56,6 +56,17 @@ def read_text_pages(pages: DataFrame, profile: ReportProfile) -> DataFrame:
     return explode_rows(text_stages(dated, "text", profile), "text_rows")
 
 
+def read_bad_widths(per_file: DataFrame, profile: ReportProfile) -> DataFrame:
+    """Rows of the sales tables that extraction rejects for their width, each table row cut or filled to the usual width.
+
+    Columns beyond it hold notes. What is missing counts as empty cells.
+    """
+    fit = lambda row: F.slice(F.concat(F.coalesce(row, F.array().cast("array<string>")), F.array_repeat(F.lit(""), profile.grid_width)), 1, profile.grid_width)
+    rejected = per_file.where("bad_width").select("source", "as_of", F.transform("first_table", fit).alias("first_table"))
+    rows = grid_stages(rejected, "first_table", profile).select(F.transform("grid_rows", lambda r: r.dropFields("width")).cast(ROWS_TYPE).alias("rows"))
+    return explode_rows(rows, "rows")
+
+
 @dataclass(frozen=True)
 class Extraction:
     """The result of extracting a report folder."""

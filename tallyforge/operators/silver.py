@@ -18,8 +18,8 @@ def valid_title(raw_title: Column) -> Column:
     return raw_title.isNotNull() & ~raw_title.isin("", "-")
 
 
-def to_silver(bronze: DataFrame) -> DataFrame:
-    """Silver rows of raw rows; repeats stay and ``ingested_at`` is dropped."""
+def to_silver(bronze: DataFrame, *more: str) -> DataFrame:
+    """Silver rows of raw rows; repeats stay and ``ingested_at`` is dropped, unless it is among the columns ``more``."""
     return bronze.where(valid_title(F.col("raw_title"))).select(
         normalize_title(F.col("raw_title")).alias("game_title"),
         F.col("platform_label").alias("platform_name"),
@@ -30,6 +30,7 @@ def to_silver(bronze: DataFrame) -> DataFrame:
         figure_units(F.col("outside_japan_figure")).alias("outside_japan_sales"),
         figure_units(F.col("ltd_global_figure")).alias("ltd_global_sales"),
         F.col("source"),
+        *more,
     )
 
 

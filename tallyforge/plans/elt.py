@@ -78,13 +78,9 @@ def rebuild_silver(store: LayerStore) -> int:
 
 
 def publish_gold(store: LayerStore) -> dict[str, int]:
-    """Replace the three gold tables from silver."""
+    """Replace the three gold tables from silver, in one commit."""
     silver = store.read(SILVER_TABLE, SILVER)
-    return {
-        DIM_GAME: store.replace(DIM_GAME, dim_game(silver)),
-        DIM_PLATFORM: store.replace(DIM_PLATFORM, dim_platform(silver)),
-        FCT_SALES: store.replace(FCT_SALES, fct_sales(silver)),
-    }
+    return store.replace_together({DIM_GAME: dim_game(silver), DIM_PLATFORM: dim_platform(silver), FCT_SALES: fct_sales(silver)})
 
 
 def gold_tables(store: LayerStore) -> dict[str, DataFrame]:
@@ -135,15 +131,13 @@ def elt_run(store: LayerStore, inputs: ReportInputs, permissive: bool = True, fa
 
 
 def full_refresh(store: LayerStore, inputs: ReportInputs, permissive: bool = True, fail_on_quality: bool = True) -> DataFrame:
-    """Discard every layer, load the whole folder as the new raw layer, rebuild silver and gold, run the gate.
+    """Load the whole folder as the new raw layer in place of the old one, rebuild silver and gold, run the gate.
 
     Returns the new raw layer (one ingest time, every extracted row, repeats included).
-    The old layers go only once the folder is extracted, so a run that cannot read it
-    leaves them as they were.
+    Each layer gives way only once its successor is written, so a run that fails leaves
+    whole layers behind.
     """
     extracted = extract_to_store(store, inputs, permissive=permissive)
-    for table in (BRONZE_TABLE, SILVER_TABLE, DIM_GAME, DIM_PLATFORM, FCT_SALES):
-        store.drop(table)
     result = replace_bronze(store, extracted.rows)
     rebuild_silver(store)
     publish_gold(store)

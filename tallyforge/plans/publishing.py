@@ -45,7 +45,7 @@ def publish_validated_gold(store: LayerStore) -> DataFrame:
     """Publish the current facts of silver and their dimensions, if they pass all rules; returns the fact.
 
     The tables are written aside and checked there. If a rule fails, this raises and the
-    published tables stay as they were.
+    published tables stay as they were. Readers see all three new tables at once.
     """
     aside = lambda table: f"{table}_unchecked"
     written = lambda table: store.spark.read.parquet(store.last_commit(aside(table)).path)
@@ -59,6 +59,5 @@ def publish_validated_gold(store: LayerStore) -> DataFrame:
     tables = (DIM_GAME, DIM_PLATFORM, FCT_SALES)
     store.replace(QUALITY_TABLE, rule_results({table: written(table) for table in tables}))
     enforce(store.spark.read.parquet(store.last_commit(QUALITY_TABLE).path))
-    for table in tables:
-        store.register(table, store.last_commit(aside(table)).path)
+    store.register_together({table: store.last_commit(aside(table)).path for table in tables})
     return gold_tables(store)[FCT_SALES]

@@ -15,7 +15,6 @@ normally, and the key rule keeps it from duplicating anything stored since.
 from __future__ import annotations
 
 from dataclasses import dataclass
-from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -32,10 +31,7 @@ class StreamRun:
     def appended(self) -> DataFrame:
         """All raw rows the stream appended (every tagged bronze commit of this stream)."""
         commits = [c for c in self.store.commits(BRONZE_TABLE) if c.tag and c.tag.startswith(self.name + ":")]
-        if not commits:
-            return self.store.spark.createDataFrame([], BRONZE)
-        frames = [self.store.read_commit(c, BRONZE) for c in commits]
-        return reduce(DataFrame.unionByName, frames)
+        return self.store.read_commits(commits, BRONZE)
 
     def appended_keys(self) -> DataFrame:
         return self.appended().select(*RAW_KEY).distinct()

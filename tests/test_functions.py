@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import datetime as dt
+import random
 
 import pytest
 from pyspark.sql import functions as F
@@ -65,58 +66,62 @@ def test_repair_glyphs(spark, text, want):
     assert one(spark, repair_glyphs, text) == want
 
 
-@pytest.mark.parametrize(
-    "text,want",
-    [("FY07", "FY07"), ("in FY19/H1 and FY20", "FY19"), ("(FY9/2018)", "FY9/2018"), ("Fy19 FY", None), ("", None)],
-)
-def test_fiscal_year_token(spark, text, want):
-    assert one(spark, fiscal_year_token, text) == want
+def column_of(spark, fn, values):
+    """What a column function gives for each of many texts."""
+    rows = spark.createDataFrame(list(enumerate(values)), "k int, v string").select("k", fn(F.col("v")).alias("out"))
+    return [r.out for r in rows.orderBy("k").collect()]
 
 
-@pytest.mark.parametrize("value,want", [("FY07", "FY07"), ("FY19/H1 so far", "FY19"), ("FY9/2018, final", "FY9/2018"), ("in FY19", "in FY19")])
-def test_leading_fiscal_year(spark, value, want):
-    assert one(spark, leading_fiscal_year, value) == want
+def drawn(alphabet, seed, count=500, longest=7):
+    """Texts put together at random from parts that a rule looks at, and a missing one."""
+    rng = random.Random(seed)
+    return [None, *("".join(rng.choices(alphabet, k=rng.randint(0, longest))) for _ in range(count))]
 
 
-@pytest.mark.parametrize(
-    "token,want", [("1250", True), ("1,250", True), ("-", True), (",", True), ("abc", False), ("", False), ("1.5", False), ("-5", False), (None, False)]
-)
-def test_is_figure(spark, token, want):
-    assert one(spark, is_figure, token) is want
+def year_at(text, start):
+    """The fiscal-year token that begins at a place: 'FY' and digits, and a slash with digits if they follow."""
+    take = lambda k: len(text[k:]) - len(text[k:].lstrip("0123456789"))
+    if not text.startswith("FY", start) or not (size := take(start + 2)):
+        return None
+    end = start + 2 + size
+    return text[start : end + 1 + take(end + 1)] if text[end : end + 1] == "/" and take(end + 1) else text[start:end]
 
 
-@pytest.mark.parametrize(
-    "figure,want",
-    [("1,250", 12_500_000), ("0", 0), ("-", 0), ("", 0), (None, 0), ("n/a", 0), ("1.99", 10_000), ("300,000", 3_000_000_000), ("0.40", 0), ("0.9999999999999999999", 0), ("3.5000000000000000000001", 30_000)],
-)
-def test_figure_units(spark, figure, want):
-    assert one(spark, figure_units, figure) == want
+def test_fiscal_years_on_drawn_labels(spark):
+    labels = drawn(["FY", "FY", "y", "/", "1", "08"], seed=31)
+    first = [next((y for k in range(len(t or "")) if (y := year_at(t, k))), None) for t in labels]
+    assert column_of(spark, fiscal_year_token, labels) == first
+    assert column_of(spark, leading_fiscal_year, labels) == [t if t is None else year_at(t, 0) or t for t in labels]
+    assert len(set(first)) > 20
 
 
-@pytest.mark.parametrize(
-    "label,want", [("FY3/20", "FY"), ("FY3/2020", "FY20"), ("FY24", "FY24"), ("-", "-"), (None, None)]
-)
-def test_normalize_fiscal_year(spark, label, want):
-    assert one(spark, normalize_fiscal_year, label) == want
+def test_figures_on_drawn_tokens(spark):
+    tokens = drawn(["7", "06", ",", ".", "-", "x"], seed=32, longest=4)
+    printed = lambda t: t == "-" or bool(t) and not t.strip("0123456789,")
+    assert column_of(spark, is_figure, tokens) == [printed(t) for t in tokens]
 
 
-@pytest.mark.parametrize(
-    "raw,want",
-    [
-        ("velvet compass 12", "Velvet Compass 12"),
-        ("miner’s", "Miner's"),
-        ("minerʼs", "Miner's"),
-        ("moss–7", "Moss7"),
-        ("salt/ember", "Salt / Ember"),
-        ("a  /  b", "A / B"),
-        ("re-entry (beta) 4XL", "Re-entry (beta) 4xl"),
-        ("   ", ""),
-        ("–", ""),
-        ("tab\there nbsp", "Tab Here Nbsp"),
-    ],
-)
-def test_normalize_title(spark, raw, want):
-    assert one(spark, normalize_title, raw) == want
+def test_units_are_ten_thousand_times_the_whole_part(spark):
+    rng = random.Random(33)
+    wholes = [0, 8, 64_207, *(rng.randrange(10 ** rng.randint(1, 8)) for _ in range(60))]
+    endings = ["", ".", ".04", ".96", "." + "9" * 17, "." + "3" * 25]
+    figures = [(f"{n:,}{end}", 10_000 * n) for n in wholes for end in endings]
+    figures += [(bad, 0) for bad in (None, " ", "none", "8 8", "8d", "0x8", "--")]
+    assert column_of(spark, figure_units, [f for f, _ in figures]) == [units for _, units in figures]
+
+
+def test_only_one_century_is_cut_from_fiscal_years(spark):
+    years = [f"FY{month}/{year}" for month in (3, 9, 12) for year in (1998, 2016, 2031)] + ["FY3/20", None]
+    assert column_of(spark, normalize_fiscal_year, years) == [y and y.replace("FY3/20", "FY") for y in years]
+
+
+def test_titles_on_drawn_texts(spark):
+    def cleaned(raw):
+        text = raw.lower().translate({0x2019: "'", 0x2BC: "'", 0x2013: None}).replace("/", " / ")
+        return " ".join(word[0].upper() + word[1:] for word in text.split())
+
+    raws = drawn(["fern", "GULL", "4x", "’s", "ʼ", "–", "-", "/", " ", "  ", "\t", "\u00a0", "(b)"], seed=34)[1:]
+    assert column_of(spark, normalize_title, raws) == [cleaned(r) for r in raws]
 
 
 def test_normalize_title_is_idempotent_and_case_blind(spark):
@@ -162,8 +167,6 @@ def test_utc_date_ignores_session_zone(spark):
 
 
 def test_title_laws_on_random_text(spark):
-    import random
-
     rng = random.Random(7)
     alphabet = list("abcXYZ09") + [" ", "  ", "\t", " ", "/", "’", "ʼ", "–", "-", "'", "\x1c"]
     raws = ["".join(rng.choice(alphabet) for _ in range(rng.randint(0, 12))) for _ in range(400)]

@@ -64,23 +64,23 @@ def test_null_keys_compare_equal(spark):
 def test_silver_rules(spark):
     raw = landed(
         spark,
-        row("mario kart 8", fy="FY3/2020", g="1,250"),
+        row("gannet / THE tide", fy="FY3/2031", g="2,048"),
         row(""),
         row("-"),
         (None,) + row("x")[1:],
         row("   "),
-        row("z", as_of="not-a-date"),
-        row("z", g="1.99"),
+        row("plover", as_of="spring 2031"),
+        row("plover", g="6.75"),
     ).withColumn("ingested_at", F.current_timestamp())
     got = silver.to_silver(raw)
     assert got.columns == list(SILVER.fieldNames())
     rows = got.collect()
     assert len(rows) == 4
     first = rows[0]
-    assert (first.game_title, first.fiscal_year, first.global_sales) == ("Mario Kart 8", "FY20", 12_500_000)
+    assert (first.game_title, first.fiscal_year, first.global_sales) == ("Gannet / The Tide", "FY31", 20_480_000)
     assert rows[1].game_title == ""
     assert rows[2].snapshot_date is None
-    assert rows[3].global_sales == 10_000
+    assert rows[3].global_sales == 60_000
     reasons = [r.reason for r in silver.rejected_rows(raw).collect()]
     assert sorted(reasons) == ["dash_title", "empty_title", "null_title"]
 
