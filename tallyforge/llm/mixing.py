@@ -8,7 +8,7 @@ the mix ends where the words served reach the budget.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tallyforge.llm.words import WORD_PATTERN
@@ -43,6 +43,11 @@ def _running(rows: DataFrame, parts: DataFrame) -> DataFrame:
     return rows.withColumn("within", within).join(parts, ["source_no", "part"]).withColumn("served", F.col("before") + F.col("within"))
 
 
+def _size(text_column: str) -> Column:
+    """A text's number of words; a null text has none."""
+    return F.coalesce(F.regexp_count(F.col(text_column), F.lit(WORD_PATTERN)), F.lit(0)).cast("bigint")
+
+
 def mixed(
     documents: DataFrame,
     weights: tuple[float, ...] = (3, 1, 2),
@@ -61,8 +66,7 @@ def mixed(
     interchangeable. The table of sources, not of documents, passes through the driver.
     """
     source = F.col(source_column)
-    size = F.coalesce(F.regexp_count(F.col(text_column), F.lit(WORD_PATTERN)), F.lit(0)).cast("bigint")
-    rows = documents.select(F.col(id_column).alias("id"), source.alias("source"), size.alias("size"))
+    rows = documents.select(F.col(id_column).alias("id"), source.alias("source"), _size(text_column).alias("size"))
     rows = stored(rows.withColumn("place", F.xxhash64("id", F.lit("mix"))), "sizes")
 
     totals = {r.source: r.total for r in rows.groupBy("source").agg(F.sum("size").alias("total")).collect()}
@@ -91,10 +95,20 @@ def mixed(
     return served.select("id", "size", "source_size", "target", copies.alias("copies"), finish.alias("finish"))
 
 
-def mixture(documents: DataFrame, id_column: str = "doc_id", **options) -> DataFrame:
-    """The documents as the mix takes them, a row for each copy, in the order of their finish times."""
-    taken = mixed(documents, id_column=id_column, **options).where("copies > 0")
-    taken = taken.select(F.struct("id", "finish", "copies", (F.col("source_size") / F.col("target")).alias("again")).alias("taken"))
-    rows = documents.select(F.struct("*").alias("document")).join(taken, F.col(f"document.{id_column}") == F.col("taken.id"))
+def mixture(documents: DataFrame, id_column: str = "doc_id", text_column: str = "text", **options) -> DataFrame:
+    """The documents as the mix takes them, a row for each copy, in the order of their finish times.
+
+    Rows with the same id, or without one, each take the place that is planned for one of
+    them: within an id, rows and places meet in the order of their sizes.
+    """
+    taken = mixed(documents, id_column=id_column, text_column=text_column, **options)
+    turn = lambda *order: F.row_number().over(Window.partitionBy("id").orderBy(*order))
+    again = (F.col("source_size") / F.col("target")).alias("again")
+    taken = taken.withColumn("turn", turn("size", "source_size", "finish")).where("copies > 0")
+    taken = taken.select(F.struct("id", "turn", "finish", "copies", again).alias("taken"))
+
+    rows = documents.select(F.struct("*").alias("document"), F.col(id_column).alias("id"), _size(text_column).alias("size"))
+    same = F.col("id").eqNullSafe(F.col("taken.id")) & (F.col("turn") == F.col("taken.turn"))
+    rows = rows.withColumn("turn", turn("size")).join(taken, same)
     rows = rows.withColumn("copy", F.explode(F.sequence(F.lit(0), F.col("taken.copies") - 1)))
-    return rows.orderBy(F.col("taken.finish") + F.col("copy") * F.col("taken.again"), "taken.id", "copy").select("document.*")
+    return rows.orderBy(F.col("taken.finish") + F.col("copy") * F.col("taken.again"), "id", "turn", "copy").select("document.*")

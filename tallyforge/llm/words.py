@@ -152,6 +152,12 @@ def unpack(packed: bytes, dtype) -> np.ndarray:
     return np.ascontiguousarray(np.frombuffer(raw, np.uint8).reshape(dtype.itemsize, size).T).view(dtype)[:, 0]
 
 
+def small_batches(spark: SparkSession) -> None:
+    """Send texts to Python in batches of a thousand rows, as several copies of a batch are in memory at once."""
+    most = "spark.sql.execution.arrow.maxRecordsPerBatch"
+    spark.conf.set(most, str(min(int(spark.conf.get(most)), 1000)))
+
+
 def bucket_count(spark: SparkSession) -> int:
     """Buckets for dealt rows: a few for each shuffle partition, the setting that follows the data's size."""
     return 4 * int(spark.conf.get("spark.sql.shuffle.partitions"))

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import hashlib
 import random
+from collections import Counter
 
 import pytest
 from pyspark.sql import functions as F
@@ -89,3 +90,13 @@ def test_pipeline_keeps_clean_documents_once_and_without_private_data(spark, mak
     assert {i for i in single if single[i] != redacted[i]} == {200} and redacted[200].endswith(" [EMAIL]")
     tokens = corpus_pipeline.run(spark, str(tmp_path)).collect()
     assert {r.doc_id for r in tokens} <= set(single) and all(r.n_tokens == len(r.token_ids) > 0 for r in tokens)
+
+
+def test_mix_keeps_rows_that_share_an_id_or_have_none(make_documents):
+    rows = [(1, "a b c", "s"), (1, "d", "s"), (1, "d", "s"), (None, "e f", "s"), (None, "g h i j", "t"), (2, "k", "t"), (3, None, "t"), (4, "", None)]
+    documents = make_documents(rows)
+    planned = mixed(documents, weights=(1,), budget_share=2.0).collect()
+    got = Counter((r.doc_id, r.text) for r in mixture(documents, weights=(1,), budget_share=2.0).collect())
+    # A budget of twice all words takes each text with words twice.
+    assert got == Counter({(i, t): 2 * n for (i, t), n in Counter((i, t) for i, t, _ in rows if t).items()})
+    assert sum(got.values()) == sum(r.copies for r in planned)
