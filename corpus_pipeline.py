@@ -11,23 +11,27 @@ from pyspark.sql import functions as F
 
 from tallyforge.llm import byte_bpe, mixing, near_duplicates, private_data, quality
 from tallyforge.llm.jobs import rank_file
+from tallyforge.llm.words import small_batches
 from tallyforge.sources.scratch import stored
 
 
 def keep_good(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Documents that pass the quality rules and read like trusted ones."""
+    small_batches(spark)
     ratios = quality.learn_from_labels(docs, spark.read.parquet(f"{sf_dir.rstrip('/')}/labels.parquet"))
     return quality.with_verdict(docs, ratios).where("quality.kept").select("document.*")
 
 
 def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """One document of each group of near duplicates."""
+    small_batches(spark)
     dropped = near_duplicates.near_duplicate_groups(docs).where("not kept").select(F.col("id").alias("doc_id"))
     return docs.join(dropped, "doc_id", "left_anti").select(*docs.columns)
 
 
 def redact_private_data(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """All documents, with personal data replaced by its kind."""
+    small_batches(spark)
     redacted = docs.withColumn("text", private_data.redacted(F.col("text")))
     return redacted.withColumn("n_chars", F.char_length("text").cast("bigint"))
 
@@ -39,6 +43,7 @@ def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 def tokenize(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Token ids of each document of the mix."""
+    small_batches(spark)
     rows = docs.select("doc_id", "source", byte_bpe.encoded(F.col("text"), rank_file()).alias("token_ids"))
     return rows.withColumn("n_tokens", F.size("token_ids"))
 

@@ -88,7 +88,7 @@ def year_at(text, start):
 
 
 def test_fiscal_years_on_drawn_labels(spark):
-    labels = drawn(["FY", "FY", "y", "/", "1", "08"], seed=31)
+    labels = drawn(["FY", "FY", "y", "/", "1", "08"], seed=31, count=3000)
     first = [next((y for k in range(len(t or "")) if (y := year_at(t, k))), None) for t in labels]
     assert column_of(spark, fiscal_year_token, labels) == first
     assert column_of(spark, leading_fiscal_year, labels) == [t if t is None else year_at(t, 0) or t for t in labels]
