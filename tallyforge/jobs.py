@@ -16,12 +16,12 @@ from pyspark.sql import functions as F
 from tallyforge.operators import aliases, bronze, gold, landing, pages, quality, recovery, silver
 from tallyforge.operators.extract import explode_rows, extract_reports, read_bad_widths
 from tallyforge.operators.grid import positioned
-from tallyforge.plans import analytics, diagnostics, elt, gate_history, incremental, publishing, refresh, series
+from tallyforge.plans import analytics, diagnostics, elt, fact_periods, gate_history, incremental, publishing, refresh, series
 from tallyforge.schemas import BRONZE, RAW_COLUMNS, SILVER
 from tallyforge.sources import reports
 from tallyforge.sources.layers import LayerStore
 from tallyforge.sources.tables import TableFolder
-from tallyforge.streaming import bronze_stream, report_stream
+from tallyforge.streaming import bronze_stream, page_stream, report_stream
 
 
 def _folder(spark: SparkSession, folder: str) -> TableFolder:
@@ -123,6 +123,11 @@ def truncated_tables(spark: SparkSession, folder: str) -> DataFrame:
     return pages.truncated_tables(_chosen(spark, folder), tf.read("report_pages"), tf.profile())
 
 
+def wrapped_title_recovery(spark: SparkSession, folder: str) -> DataFrame:
+    """Sales rows of text-layout reports whose title began on the line before, with the whole title."""
+    return recovery.wrapped_titles(_staged(spark, folder), _silver(spark, folder))
+
+
 # ---- grid and text layouts ---------------------------------------------------------
 
 
@@ -290,6 +295,13 @@ def stream_ingest_audit(spark: SparkSession, folder: str) -> DataFrame:
     ).audit()
 
 
+def streaming_page_extraction(spark: SparkSession, folder: str) -> DataFrame:
+    """Every report's sales rows, extracted while files and their pages arrive as two streams in any order."""
+    tf = _folder(spark, folder)
+    store = LayerStore.fresh(spark, "page-stream")
+    return page_stream.run_page_stream(spark, store, tf.path("report_files"), tf.path("report_pages"), tf.profile()).rows()
+
+
 def report_tables_landing(spark: SparkSession, folder: str) -> DataFrame:
     """Every table of every report landed in the raw layer, whatever its header; one row for each cell."""
     store = LayerStore.fresh(spark, "report-tables")
@@ -406,6 +418,11 @@ def corrected_gold_release(spark: SparkSession, folder: str) -> DataFrame:
     return refresh.release_corrections(store, _folder(spark, folder).read("landed_rows"))
 
 
+def fact_history(spark: SparkSession, folder: str) -> DataFrame:
+    """Each published fact with the period in which it stood, before a later report superseded it."""
+    return fact_periods.write_fact_history(_store_with_bronze(spark, folder, "fact-history"))
+
+
 def quality_gate_history(spark: SparkSession, folder: str) -> DataFrame:
     """Failures of all fourteen rules after every append to the raw layer, and how many each append added."""
     return gate_history.write_gate_history(_store_with_bronze(spark, folder, "gate-history"))

@@ -28,8 +28,8 @@ def dim_platform(silver: DataFrame) -> DataFrame:
     return names.select(md5_key(F.col("name")).alias("platform_id"), "name")
 
 
-def fct_sales(silver: DataFrame) -> DataFrame:
-    """One fact row per silver row, no deduplication."""
+def fct_sales(silver: DataFrame, *more: str) -> DataFrame:
+    """One fact row per silver row, no deduplication; ``more`` names further silver columns to keep."""
     return silver.select(
         sale_key(F.col("game_title"), F.col("platform_name"), F.col("snapshot_date")).alias("sale_id"),
         md5_key(F.col("game_title")).alias("game_id"),
@@ -41,6 +41,7 @@ def fct_sales(silver: DataFrame) -> DataFrame:
         "outside_japan_sales",
         "ltd_global_sales",
         "source",
+        *more,
     )
 
 

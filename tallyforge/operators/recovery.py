@@ -1,4 +1,4 @@
-"""Rows that extraction loses because it reads only the first qualifying page of a report."""
+"""What extraction loses by rule: rows on later pages of a report, and first halves of titles that wrap over two lines."""
 
 from __future__ import annotations
 
@@ -6,6 +6,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallyforge.functions.text import repair_glyphs
+from tallyforge.functions.titles import normalize_title
+from tallyforge.operators.arrays import bind
 from tallyforge.operators.extract import page_rows
 from tallyforge.operators.pages import layout_of
 from tallyforge.profile import ReportProfile
@@ -60,3 +62,30 @@ def lost_rows(dated: DataFrame, pages: DataFrame, profile: ReportProfile) -> Dat
     rows = page_rows(read, profile).select("copies", F.inline_outer("rows")).where("source is not null")
     surplus = rows.groupBy(*RAW_COLUMNS).agg(F.sum("copies").alias("copies")).where("copies > 0")
     return surplus.select(*RAW_COLUMNS, F.explode(F.sequence(F.lit(1), F.col("copies").cast("int"))).alias("copy")).drop("copy")
+
+
+def _titles_with_line_before(parsed: Column) -> Column:
+    """For each data line, in order, its title after the line before it, if that is neither a data line nor a platform line."""
+
+    def full_title(pair: Column) -> Column:
+        line, before = pair["line"], pair["before"]
+        loose = before.isNotNull() & ~before["is_data"] & before["platform"].isNull()
+        return F.when(loose, F.concat_ws(" ", before["line"], line["title"]))
+
+    def titles(lines: Column) -> Column:
+        shifted = F.concat(F.array(F.lit(None)), lines)
+        pairs = F.filter(F.arrays_zip(lines.alias("line"), shifted.alias("before")), lambda p: p["line"]["is_data"])
+        return F.transform(pairs, full_title)
+
+    return bind(parsed, titles)
+
+
+def wrapped_titles(per_file: DataFrame, known_titles: DataFrame) -> DataFrame:
+    """Rows of text-layout reports whose title began on the line before, with the ``full_title``.
+
+    The two lines count as one title if the cleaned layer knows it: ``known_titles`` has its ``game_title``s.
+    """
+    text = per_file.where("layout = 'text'").select("text_rows", _titles_with_line_before(F.col("parsed_lines")).alias("full_titles"))
+    rows = text.select(F.inline_outer(F.arrays_zip("text_rows", "full_titles"))).where("full_titles is not null")
+    rows = rows.select("text_rows.*", F.col("full_titles").alias("full_title"), normalize_title(F.col("full_titles")).alias("game_title"))
+    return rows.join(known_titles.select("game_title").distinct(), "game_title", "left_semi").select(*RAW_COLUMNS, "full_title")

@@ -23,6 +23,7 @@ PRECEDENCE = (
     "fiscal_year",
     "game_id",
 )
+FACT_ORDER = (*PRECEDENCE, *(c for c in FCT_COLUMNS if c not in ("sale_id", *PRECEDENCE)))
 
 
 def current_facts(facts: DataFrame) -> DataFrame:
@@ -30,8 +31,7 @@ def current_facts(facts: DataFrame) -> DataFrame:
 
     This is an aggregate, so a sale that very many reports repeat shrinks before the shuffle.
     """
-    rest = [c for c in FCT_COLUMNS if c not in ("sale_id", *PRECEDENCE)]
-    newest = facts.where("sale_id is not null").groupBy("sale_id").agg(F.max(F.struct(*PRECEDENCE, *rest)).alias("fact"))
+    newest = facts.where("sale_id is not null").groupBy("sale_id").agg(F.max(F.struct(*FACT_ORDER)).alias("fact"))
     return newest.select("sale_id", "fact.*").select(*FCT_COLUMNS)
 
 
