@@ -2,13 +2,12 @@
 
 Profiles are configuration, read from two small tables (``report_headings`` and
 ``platform_labels``). They are turned into literal column expressions, so matching a
-page against them needs no join. Their size is checked when they are loaded.
+page against them needs no join.
 """
 
 from __future__ import annotations
 
 from dataclasses import dataclass
-from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -74,18 +73,24 @@ class ReportProfile:
         hits = [F.when(lowered.contains(F.lower(F.lit(h))), F.lit(hid)) for hid, h in self.headings]
         return hits[0] if len(hits) == 1 else F.least(*hits)
 
+    def _labels_by_words(self) -> dict[int, list[str]]:
+        """Labels by their number of words, without those that a shorter one before them always beats."""
+        places = {name: place for place, name in reversed(list(enumerate(self.label_names)))}
+        by_words: dict[int, list[str]] = {}
+        for name, place in places.items():
+            words = name.split(" ")
+            if all(places.get(" ".join(words[:n]), place) >= place for n in range(1, len(words))):
+                by_words.setdefault(len(words), []).append(name)
+        return by_words
+
     def line_platform(self, line: Column) -> Column:
-        """First label, in match-rank order, equal to the line or followed in it by a space."""
-        return reduce(
-            lambda acc, lab: acc.when(
-                (line == F.lit(lab.label)) | line.startswith(F.lit(lab.label + " ")), F.lit(lab.label)
-            ),
-            self.labels[1:],
-            F.when(
-                (line == F.lit(self.labels[0].label)) | line.startswith(F.lit(self.labels[0].label + " ")),
-                F.lit(self.labels[0].label),
-            ),
-        )
+        """First label, in match-rank order, equal to the line or followed in it by a space.
+
+        The beginnings of the line are looked up among the labels, the longest first. So the
+        expression grows with the words of a label, not with the number of labels.
+        """
+        beginnings = [(F.substring_index(line, " ", n), names) for n, names in sorted(self._labels_by_words().items(), reverse=True)]
+        return F.coalesce(*(F.when(beginning.isin(names), beginning) for beginning, names in beginnings))
 
     def is_section_label(self, cell: Column) -> Column:
         sections = self.section_labels
