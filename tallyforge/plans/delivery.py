@@ -35,10 +35,12 @@ def ingest_folder(store: LayerStore, folder: str, profile: ReportProfile) -> Del
     """
     files = stored(list_folder(store.spark, folder), "folder-listing")
     listed = require_listed(list_reports(files, folder), folder)
-    documents = with_content(listed, folder)
-    pages = stored(decode_documents(documents), "decoded-pages")
+    reports = listed.select("file_id", "path")
+    pages = stored(decode_documents(with_content(reports, folder)), "decoded-pages")
     bad = pages.where("error is not null").select("file_id", "error")
-    store.replace(QUARANTINE_TABLE, documents.join(bad, "file_id"))
+    # Joined before their bytes are read, as a join may send one side to the driver and all tasks.
+    unreadable = with_content(reports.join(bad, "file_id"), folder)
+    store.replace(QUARANTINE_TABLE, unreadable.select("file_id", "path", "content", "error"))
     sound = pages.where("error is null").select("file_id", "page_no", "text", "tables")
     extracted = extract_to_store(store, ReportInputs(files, sound, profile, folder), permissive=True)
     names = bad.join(listed, "file_id").select("source", F.lit("UNREADABLE").alias("unreadable"))

@@ -11,6 +11,7 @@ from collections.abc import Iterator
 import pyarrow as pa
 from pyarrow import fs
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import BinaryType, StructField, StructType
 
 from tallyforge.schemas import REPORT_FILES
 
@@ -38,15 +39,14 @@ def list_folder(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def with_content(files: DataFrame, folder: str) -> DataFrame:
-    """``file_id, path, content`` of files directly in ``folder``; a task holds one file at a time."""
+    """``files`` directly in ``folder``, each row with its file's ``content``; a task holds one file at a time."""
 
     def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         system, root = fs.FileSystem.from_uri(folder.rstrip("/"))
         for batch in batches:
-            for file_id, path in zip(*(column.to_pylist() for column in batch.columns)):
+            for at, path in enumerate(batch.column("path").to_pylist()):
                 with system.open_input_stream(f"{root}/{path.rpartition('/')[2]}", compression=None) as stream:
-                    content = pa.array([stream.read()], pa.binary())
-                yield pa.RecordBatch.from_pydict({"file_id": pa.array([file_id], pa.int64()), "path": [path], "content": content})
+                    yield batch.slice(at, 1).append_column("content", pa.array([stream.read()], pa.binary()))
 
     tasks = READS_PER_CORE * files.sparkSession.sparkContext.defaultParallelism
-    return files.select("file_id", "path").repartition(tasks).mapInArrow(read, "file_id bigint, path string, content binary")
+    return files.repartition(tasks).mapInArrow(read, StructType([*files.schema, StructField("content", BinaryType())]))

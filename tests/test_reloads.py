@@ -139,3 +139,16 @@ def test_delivered_folder(spark, tmp_path):
         "240512_c.pdf": ("UNREADABLE", 0),
     }
     assert {bytes(r.content) for r in done.unreadable.collect()} == {document[:-9], b""}
+
+
+def test_only_unreadable_documents_are_read_again(spark, tmp_path, monkeypatch):
+    names = {"240510_a.pdf": b'{"pages": []}', "240511_b.pdf": b'{"pages": [', "240512_c.pdf": b'{"pages": []}'}
+    for name, content in names.items():
+        (tmp_path / name).write_bytes(content)
+    asked, read = [], delivery.with_content
+    monkeypatch.setattr(delivery, "with_content", lambda files, folder: asked.append(files) or read(files, folder))
+    done = delivery.ingest_folder(LayerStore.fresh(spark, "t-again"), str(tmp_path), PROFILE)
+    assert [sorted(r.path.rpartition("/")[2] for r in files.collect()) for files in asked] == [sorted(names), ["240511_b.pdf"]]
+    assert [(r.path.rpartition("/")[2], bytes(r.content), r.error) for r in done.unreadable.collect()] == [
+        ("240511_b.pdf", b'{"pages": [', "unreadable document")
+    ]
