@@ -1,4 +1,8 @@
-"""Byte-level BPE as a finite-state transducer that is made deterministic as texts need it.
+"""Byte-level BPE: texts to token ids and back.
+
+Most words are short and come again, so their ids are kept. A new short piece is merged pair
+by pair. That takes time with the square of the length, so a long piece goes through a
+finite-state transducer, which is made deterministic as texts need it.
 
 A sequence of tokens is the encoding of its bytes exactly if each two neighbours stay
 apart when merged alone. So the encoder can read bytes from left to right: it follows
@@ -13,7 +17,8 @@ import base64
 import codecs
 import gc
 import os
-from collections.abc import Iterable, Iterator
+import re
+from collections.abc import Callable, Iterator, Sequence
 from contextlib import contextmanager
 from functools import lru_cache
 
@@ -25,9 +30,13 @@ from pyspark.sql import functions as F
 
 # Pieces of a text that are encoded separately.
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
-# Sizes at which a worker forgets states, and pieces that it has not met again lately.
+# Where a text can be cut first: no piece goes on over a space that a visible character follows.
+WORD_START = r" (?=\S)"
+# Sizes at which a worker forgets states, and words and pieces that it has not met again lately.
 MAX_STATES = 150_000
-MAX_PIECES = 150_000
+MAX_WORDS = 400_000
+# Characters up to which words and pieces are kept, and bytes up to which pieces are merged pair by pair.
+SHORT = 48
 DECODED_AT_ONCE = 4096
 
 
@@ -137,28 +146,69 @@ class Transducer:
         return (*out, *self.last[state])
 
 
+def merged(piece: bytes, ranks: dict[bytes, int]) -> list[int]:
+    """Ids of a piece, merging the neighbours of least rank until none can merge."""
+    if (whole := ranks.get(piece)) is not None:
+        return [whole]
+    never, rank = len(ranks) + 256, ranks.get
+    cuts = list(range(len(piece) + 1))
+    pairs = [rank(piece[k : k + 2], never) for k in range(len(piece) - 1)]
+    while pairs and (least := min(pairs)) < never:
+        k = pairs.index(least)
+        del cuts[k + 1], pairs[k]
+        if k:
+            pairs[k - 1] = rank(piece[cuts[k - 1] : cuts[k + 1]], never)
+        if k < len(pairs):
+            pairs[k] = rank(piece[cuts[k] : cuts[k + 2]], never)
+    return [ranks[piece[a:b]] for a, b in zip(cuts, cuts[1:])]
+
+
+class Recent(dict):
+    """What a function gives for short texts, except for those not asked for lately."""
+
+    def __init__(self, function: Callable[[str], bytes]):
+        super().__init__()
+        self.function, self.earlier = function, {}
+
+    def __missing__(self, text: str) -> bytes:
+        if len(text) > SHORT:
+            return self.function(text)
+        found = self.earlier.get(text)
+        if found is None:
+            found = self.function(text)
+        if len(self) >= MAX_WORDS:
+            self.earlier = dict(self)
+            self.clear()
+        self[text] = found
+        return found
+
+
 class Codec:
-    """Texts to token ids and back."""
+    """Texts to token ids and back. Ids of words and pieces are kept as the bytes of 32-bit numbers."""
 
-    def __init__(self, ranks: dict[bytes, int], pattern: str = SPLIT_PATTERN):
+    def __init__(self, ranks: dict[bytes, int]):
         self.transducer = Transducer(ranks)
-        self.pieces = regex.compile(pattern)
-        self.known: dict[str, tuple[int, ...]] = {}
-        self.earlier: dict[str, tuple[int, ...]] = {}
-
-    def encode(self, text: str) -> list[int]:
-        ids, known = [], self.known
-        for piece in self.pieces.findall(text):
-            tokens = known.get(piece)
-            if tokens is None:
-                if len(known) >= MAX_PIECES:
-                    self.earlier, self.known = known, {}
-                    known = self.known
-                tokens = known[piece] = self.earlier.get(piece) or self.transducer.encode(piece.encode())
-            ids += tokens
-        return ids
-
-    def decode(self, ids: Iterable[int]) -> Iterator[str]:
+        self.split_pieces = regex.compile(SPLIT_PATTERN).findall
+        self.split_words = regex.compile(WORD_START).split
+        self.other_space = re.compile(r" (?!\S)").search
+        self.pieces, self.words = Recent(self._piece), Recent(self._word)
+
+    def _piece(self, piece: str) -> bytes:
+        data = piece.encode()
+        ids = merged(data, self.transducer.ranks) if len(data) <= SHORT else self.transducer.encode(data)
+        return np.array(ids, np.int32).tobytes()
+
+    def _word(self, word: str) -> bytes:
+        """Ids of a space and a word; its first piece, without what follows it, is a word too."""
+        first, *others = self.split_pieces(f" {word}")
+        return self.words[first[1:]] + b"".join(map(self.pieces.__getitem__, others)) if others else self._piece(first)
+
+    def encode(self, text: str) -> np.ndarray:
+        first, *words = self.split_words(text) if self.other_space(text) else text.split(" ")
+        begin = b"".join(map(self.pieces.__getitem__, self.split_pieces(first)))
+        return np.frombuffer(begin + b"".join(map(self.words.__getitem__, words)), np.int32)
+
+    def decode(self, ids: Sequence[int]) -> Iterator[str]:
         """The text in parts; a character whose bytes lie in several tokens comes with the last of them."""
         characters = codecs.getincrementaldecoder("utf-8")("replace")
         tokens = self.transducer.tokens
@@ -179,7 +229,7 @@ def encoded(text: Column, rank_file: str) -> Column:
     def run(texts: pa.Array) -> pa.Array:
         codec = _codec(ranks)
         with _no_cycle_search():
-            ids = [np.array(codec.encode(t.as_py() or ""), np.int32) for t in texts]
+            ids = [codec.encode(t.as_py() or "") for t in texts]
         return pa.array(ids, pa.list_(pa.int32()))
 
     return F.arrow_udf(run, "array<int>")(text)
@@ -210,8 +260,7 @@ def round_trip(text: Column, rank_file: str) -> Column:
         codec = _codec(ranks)
         with _no_cycle_search():
             ids = [codec.encode(t.as_py() or "") for t in texts]
-        back = pa.array(("".join(codec.decode(i)) for i in ids), pa.string())
-        ids = pa.array([np.array(i, np.int32) for i in ids], pa.list_(pa.int32()))
-        return pa.StructArray.from_arrays([ids, back], ["ids", "decoded"])
+        back = pa.array(("".join(codec.decode(i.tolist())) for i in ids), pa.string())
+        return pa.StructArray.from_arrays([pa.array(ids, pa.list_(pa.int32())), back], ["ids", "decoded"])
 
     return F.arrow_udf(run, "struct<ids: array<int>, decoded: string>")(text)

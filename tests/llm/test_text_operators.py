@@ -35,6 +35,21 @@ def test_decoding_streams_whole_characters():
     assert "".join(codec.decode([0xF0, 0x9F])) == "�"
 
 
+def test_words_are_taken_apart_once_whatever_space_is_between_them():
+    ranks = byte_bpe.read_ranks(byte_bpe.rank_lines(rank_file()))
+    known = tiktoken.Encoding("own", pat_str=byte_bpe.SPLIT_PATTERN, mergeable_ranks=ranks, special_tokens={})
+    codec, rng = byte_bpe.Codec(ranks), random.Random(5)
+    parts = ["harbourish", "b", " ", " ", "  ", "\n", "\t", "'s", "12", "é", "\x1c", "\x85", "\xa0", "\u3000", "日本", "!?", "\u200b", "\r\n", "x" * 90]
+    for _ in range(3000):
+        text = "".join(rng.choices(parts, k=rng.randrange(14)))
+        assert codec.encode(text).tolist() == known.encode_ordinary(text)
+    asked, split = [], codec.split_pieces
+    codec.split_pieces = lambda part: asked.append(part) or split(part)
+    codec.encode("one harbourish, two harbourish, three harbourish, one two")
+    codec.encode("one harbourish, two harbourish, three harbourish, one two")
+    assert asked.count(" harbourish,") == 1 and asked.count(" two") == 1
+
+
 def plain_spans(text):
     """The four main kinds by their bare patterns."""
     luhn = lambda d: sum(int(c) if k % 2 == 0 else sum(divmod(2 * int(c), 10)) for k, c in enumerate(d[::-1])) % 10 == 0
