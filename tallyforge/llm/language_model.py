@@ -7,7 +7,7 @@ themselves, each event being deleted from the counts that predict it.
 
 Every pair of words has its exact counts, however rare it is. Frequent pairs come to every
 task as a table whose size their least relative frequency limits, so no common pair piles up
-in one task. All other pairs meet their counts in ranges of hashes, so the counts in use grow
+in one task. A pair of frequent words is written as their ranks, and their counts are looked up. All other pairs meet their counts in ranges of hashes, so the counts in use grow
 with the collection and no task holds them all.
 """
 
@@ -24,12 +24,14 @@ from pyspark.sql import functions as F
 from tallyforge.llm.words import Words, bucket_count, deal, mix, pack, runs, slices, unpack
 from tallyforge.sources.scratch import stored
 
-# Least share of all words that a table entry needs: at most 2**17 words and 2**22 pairs.
-WORD_SHARE, PAIR_SHARE = 2.0**-17, 2.0**-22
+# Least share of all words that a table entry needs: at most 2**20 words and 2**22 pairs.
+WORD_SHARE, PAIR_SHARE = 2.0**-20, 2.0**-22
 FREQUENCY_BUCKETS = 24
 PASSES = 50
 END = np.uint64(0)
-SPREAD, PAIR_BITS = np.uint64(0x9E3779B97F4A7C15), np.uint64(0xFFFFFFFFFFFF0000)
+# Keys of pairs with a rare word: hashes of 47 bits and a mark. They are looked up in one range only, and low zeros take no room.
+SPREAD, PAIR_BITS, HASHED = np.uint64(0x9E3779B97F4A7C15), np.uint64(0x7FFFFFFFFFFF0000), np.uint64(1 << 63)
+HALF = np.uint64(32)
 # Kinds of dealt rows: sums of texts, and pairs that end in a frequent or in a rare word.
 SUM, PAIR, PAIR_TO_RARE = 0, 1, 2
 SUMS = ("n_tokens", "n_known", "base", "score")
@@ -96,7 +98,22 @@ class Frequent:
 
     def deal_by(self, codes: np.ndarray, pairs: np.ndarray) -> np.ndarray:
         """What to deal pairs by: one of their words if it is rare, so that all its pairs meet, else the pair."""
-        return np.where(self.rare(codes), mix(codes), pairs)
+        return mix(np.where(self.rare(codes), codes, pairs))
+
+    def pairs(self, before: np.ndarray, after: np.ndarray) -> np.ndarray:
+        """Keys of pairs: both ranks, which pack well, or a hash if one of the words is rare."""
+        keys, rare = (before << HALF) | after, self.rare(before) | self.rare(after)
+        keys[rare] = (mix(before[rare] * SPREAD + after[rare]) & PAIR_BITS) | HASHED
+        return keys
+
+    def with_ranked(self, keys: np.ndarray, context: np.ndarray, word: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """The counts of both words of each pair, those of two frequent words from the table, as their rows leave them out."""
+        ranked = keys < HASHED
+        both = keys[ranked]
+        context, word = context.copy(), word.copy()
+        context[ranked] = self.counts[(both >> HALF).astype(np.int64) - 1]
+        word[ranked] = self.counts[(both & np.uint64(0xFFFFFFFF)).astype(np.int64) - 1]
+        return context, word
 
     def count(self, codes: np.ndarray, counts: np.ndarray) -> np.ndarray:
         """How often each pair's word occurs, from the table or as the sum of its pairs, which are all here."""
@@ -144,11 +161,6 @@ def _before(codes: np.ndarray) -> np.ndarray:
     return np.roll(codes, 1)
 
 
-def _pair(before: np.ndarray, after: np.ndarray) -> np.ndarray:
-    """A hash of 48 bits, the high ones: pairs are looked up in one range only, and low zeros take no room."""
-    return mix(before * SPREAD + after) & PAIR_BITS
-
-
 def _rows(schema: str, rows: Iterable[dict], **same) -> pa.RecordBatch:
     kinds = {"bigint": pa.int64(), "binary": pa.binary()}
     fields = [(name, kinds[kind]) for name, kind in (field.split() for field in schema.split(", "))]
@@ -210,7 +222,7 @@ def _count_pairs(shared, buckets: int):
                 tokens, owner = _tokens(Words.of(texts))
                 after = shared.value.codes(tokens)
                 before = _before(after)
-                keys = _pair(before, after)
+                keys = shared.value.pairs(before, after)
                 at, counts = _tally(keys, training[row + owner])
                 by = shared.value.deal_by(before[at], keys[at])
                 yield _rows(PAIRS, deal(by, buckets, before=before[at], after=after[at], **counts))
@@ -228,14 +240,15 @@ def _count_context(shared, often: float, buckets: int):
     def run(rows: pa.Table) -> pa.Table:
         frequent = shared.value
         before, after, seen, counts = _unpacked(rows, before="u8", after="u8", seen="i8", counts="i8")
-        keys = _pair(before, after)
+        keys = frequent.pairs(before, after)
         order = np.argsort(keys, kind="stable")
         at = order[runs(keys[order])]
         keys, seen, counts = _totals(keys, seen, counts)
         before, after = before[at], after[at]
-        found = {"keys": keys, "often": (seen >= often).astype(np.int64), "counts": counts, "context": frequent.count(before, counts)}
+        hashed = keys >= HASHED
+        found = {"keys": keys, "often": (seen >= often).astype(np.int64), "counts": counts, "context": frequent.count(before, counts) * hashed}
         rare = frequent.rare(after)
-        done = {name: pack(v[~rare]) for name, v in found.items()} | {"word": pack(frequent.count(after[~rare], counts[~rare]))}
+        done = {name: pack(v[~rare]) for name, v in found.items()} | {"word": pack(frequent.count(after[~rare], counts[~rare]) * hashed[~rare])}
         rest = deal(mix(after[rare]), buckets, after=after[rare], **{name: v[rare] for name, v in found.items()})
         done, rest = {"kind": PAIR, "bucket": rows["bucket"][0].as_py(), **done}, ({"kind": PAIR_TO_RARE, **row} for row in rest)
         return pa.Table.from_batches([_rows(HALF_COUNTED, [done, *rest])])
@@ -283,16 +296,16 @@ def learn(texts: DataFrame) -> tuple[Model, Frequent, DataFrame]:
     half = stored(pairs.applyInArrow(_count_context(shared, PAIR_SHARE * seen, _rare_buckets(buckets)), HALF_COUNTED), "pairs")
     rest = half.where(F.col("kind") == PAIR_TO_RARE).groupBy("bucket").applyInArrow(_count_after(shared), PAIR_TOTALS)
     pairs = half.where(F.col("kind") == PAIR).drop("after").union(stored(rest, "pairs-to-rare-words"))
-    return replace(model, follows=_pair_weights(pairs, model)), frequent, pairs
+    return replace(model, follows=_pair_weights(pairs, model, shared)), frequent, pairs
 
 
-def _pair_weights(pairs: DataFrame, model: Model) -> np.ndarray:
+def _pair_weights(pairs: DataFrame, model: Model, shared) -> np.ndarray:
     """Weight of the pair estimate after words of each frequency bucket.
 
     Events are summed up by bucket and by the ratio of the two estimates, on a logarithmic
     scale, which is all that their mixture depends on.
     """
-    rows = pairs.mapInArrow(_pair_events(model), "bucket bigint, ratio bigint, events bigint")
+    rows = pairs.mapInArrow(_pair_events(model, shared), "bucket bigint, ratio bigint, events bigint")
     rows = rows.groupBy("bucket", "ratio").agg(F.sum("events").alias("events")).toPandas()
     out = np.zeros(FREQUENCY_BUCKETS)
     for bucket, own in rows.groupby("bucket"):
@@ -301,12 +314,13 @@ def _pair_weights(pairs: DataFrame, model: Model) -> np.ndarray:
     return out
 
 
-def _pair_events(model: Model):
+def _pair_events(model: Model, shared):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         events = np.zeros((FREQUENCY_BUCKETS, 2 * -NO_PAIR), np.int64)
         for batch in batches:
             for row in batch.to_pylist():
                 counts, context, word = (unpack(row[name], "i8") for name in ("counts", "context", "word"))
+                context, word = shared.value.with_ranked(unpack(row["keys"], "u8"), context, word)
                 ratio = np.full(len(counts), NO_PAIR)
                 some = counts > 1
                 share = (counts[some] - 1) / (context[some] - 1)
@@ -330,7 +344,7 @@ def _score_frequent(shared, buckets: int):
                 tokens, owner = _tokens(Words.of(texts))
                 codes = frequent.codes(tokens)
                 before = _before(codes)
-                pairs = _pair(before, codes)
+                pairs = frequent.pairs(before, codes)
                 at = _places(known, pairs)
                 rare = at < 0
                 sums = [np.bincount(owner[~rare], v[at[~rare]], texts.rows) for v in table]
@@ -346,7 +360,7 @@ def _score_frequent(shared, buckets: int):
     return run
 
 
-def _score_rare(model: Model, buckets: int):
+def _score_rare(model: Model, shared, buckets: int):
     """Score all rare pairs of one range by their counts; sums of frequent pairs pass through."""
 
     def run(rows: pa.Table) -> pa.Table:
@@ -354,6 +368,7 @@ def _score_rare(model: Model, buckets: int):
             return rows.select(["bucket", "ids", *SUMS])
         keys, counts, context, word = _unpacked(rows, keys="u8", counts="i8", context="i8", word="i8")
         events, ids = _unpacked(rows, events="u8", ids="i8")
+        context, word = shared.value[0].with_ranked(keys, context, word)
         by_key, order = np.argsort(keys), np.argsort(ids, kind="stable")
         at = by_key[np.searchsorted(keys[by_key], events[order])] if len(events) else np.zeros(0, np.int64)
         found, *sums = _totals(ids[order], *(v[at] for v in model.sums(counts, context, word)))
@@ -381,11 +396,12 @@ def scores(texts: DataFrame, id_column: str = "doc_id", text_column: str = "text
     key = F.coalesce(F.col(id_column).cast("bigint"), F.lit(none))
     rows = texts.select(key.alias("id"), lower.alias("text"), F.coalesce(F.col(training_column), F.lit(False)).alias("training"))
     model, frequent, pairs = learn(rows)
-    known, *counts = _collected(pairs, "often", 1, keys="u8", counts="i8", context="i8", word="i8")
-    shared, buckets = spark.sparkContext.broadcast((frequent, known, model.sums(*counts))), bucket_count(spark)
+    known, counts, *words = _collected(pairs, "often", 1, keys="u8", counts="i8", context="i8", word="i8")
+    sums = model.sums(counts, *frequent.with_ranked(known, *words))
+    shared, buckets = spark.sparkContext.broadcast((frequent, known, sums)), bucket_count(spark)
     dealt = rows.mapInArrow(_score_frequent(shared, buckets), DEALT)
     dealt = dealt.unionByName(pairs.drop("often"), allowMissingColumns=True)
-    dealt = dealt.groupBy("kind", "bucket").applyInArrow(_score_rare(model, buckets), SUMMED)
+    dealt = dealt.groupBy("kind", "bucket").applyInArrow(_score_rare(model, shared, buckets), SUMMED)
     found = dealt.groupBy("bucket").applyInArrow(_by_text, "id bigint, " + ", ".join(f"{name} double" for name in SUMS))
     return found.select(
         F.nullif("id", F.lit(none)).alias("id"),

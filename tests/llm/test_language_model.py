@@ -5,6 +5,7 @@ import random
 import re
 from collections import Counter
 
+import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
@@ -69,3 +70,18 @@ def test_no_rows_and_no_training_rows(make_documents):
     assert language_model.scores(rows.limit(0).withColumn("training", F.lit(True))).collect() == []
     got = {r.id: r.n_tokens for r in language_model.scores(rows.withColumn("training", F.lit(False))).collect()}
     assert got == {1: 3, None: 1}
+
+
+def test_pairs_of_frequent_words_are_short_rows_with_the_counts_of_both_words():
+    rng = np.random.default_rng(8)
+    words = rng.integers(1, 2**63, 1000, np.uint64)
+    frequent = language_model.Frequent.of(np.sort(words), rng.integers(1, 10**6, 1000))
+    codes = frequent.codes(rng.choice(words, 50_000))
+    before, after = codes[:-1], codes[1:]
+    keys = frequent.pairs(before, after)
+    assert len(language_model.pack(keys)) < 4 * len(keys)
+    none = np.zeros(len(keys), np.int64)
+    context, word = frequent.with_ranked(keys, none, none)
+    assert (context == frequent.counts[before.astype(int) - 1]).all() and (word == frequent.counts[after.astype(int) - 1]).all()
+    rare = frequent.pairs(np.array([5, 2**40], np.uint64), np.array([2**41, 7], np.uint64))
+    assert (rare >= language_model.HASHED).all() and (frequent.with_ranked(rare, none[:2] + 3, none[:2] + 4)[1] == 4).all()
